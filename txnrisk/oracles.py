@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Packages holding reference SQL files, searched in order.
-_PACKAGES = ("txnrisk.operators", "txnrisk.plans", "txnrisk.streaming")
+_PACKAGES = ("txnrisk.sources", "txnrisk.operators", "txnrisk.plans", "txnrisk.streaming")
 
 
 def sql_files() -> dict[str, str]:
