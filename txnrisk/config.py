@@ -10,8 +10,11 @@ class ForestParams:
     """Random-forest settings of the risk model.
 
     ``num_trees``, ``max_depth``, ``min_rows_per_leaf``, ``feature_subset``,
-    ``sample_rate`` and ``seed`` are the model's published settings; ``max_bins``
-    is MLlib's histogram resolution for continuous features.
+    ``sample_rate`` and ``seed`` are the model's settings; ``max_bins`` is
+    MLlib's histogram resolution for continuous features. ``max_memory_mb``
+    and ``cache_node_ids`` only change how fitting runs: a larger statistics
+    budget splits more nodes per pass over the data, and cached node ids
+    (checkpointed every ten passes) spare shipping the growing trees.
     """
 
     num_trees: int = 300
@@ -22,6 +25,8 @@ class ForestParams:
     impurity: str = "gini"
     seed: int = 42
     max_bins: int = 32
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 @dataclass(frozen=True)
