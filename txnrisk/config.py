@@ -47,6 +47,15 @@ class RiskConfig:
     leaders: int = 20
     # Quartiles reported per side.
     quantiles: tuple = (0.25, 0.5, 0.75)
+    # Share of all legs from which an account counts as a hub.
+    hub_share: float = 0.005
+    # Pass-through bursts: window width in days, fewest distinct senders in a
+    # window, most outflows that carry the money on, and the least share of
+    # the inflow those outflows must carry.
+    burst_days: int = 3
+    burst_min_senders: int = 5
+    burst_max_outflows: int = 3
+    burst_pass_share: float = 0.8
     forest: ForestParams = field(default_factory=ForestParams)
 
 

@@ -20,7 +20,7 @@ from txnrisk.operators import aggregates as agg
 from txnrisk.operators import compare, dataset, derived, model
 from txnrisk.operators.graph import alert_peers, first_hop_accounts as _first_hop, peer_kinds
 from txnrisk.operators.legs import date_bounds, to_legs
-from txnrisk.plans import reports
+from txnrisk.plans import patterns, reports
 from txnrisk.plans.detect import fit_detector, refresh_comparison
 from txnrisk.plans.features import account_features as _account_features
 from txnrisk.session import new_work_dir
@@ -204,6 +204,17 @@ def alert_money_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_money_leaders(t.transfers(), t.alerts())
 
 
+def hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts holding at least 0.5% of all legs, with counts, money and counterparts."""
+    return patterns.hub_accounts(_tables(spark, data_dir).transfers())
+
+
+def mule_burst_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows where an account collects from many senders and quickly passes the money on."""
+    t = _tables(spark, data_dir)
+    return patterns.mule_burst_accounts(t.transfers(), t.alerts())
+
+
 # --- joins and derived ratios ----------------------------------------------
 
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,18 +17,28 @@ LEG_COLUMNS = ("acct", "peer", "is_send", "acct_type", "amt", "day",
 
 
 def to_legs(txn: DataFrame) -> DataFrame:
-    """Two legs per transfer, with the account's own type code on each."""
+    """Two legs per transfer, with the account's own type code on each.
+
+    The generator carries only the ids and the side; the type code is picked
+    after it, so a query that never reads ``acct_type`` does not scan the two
+    type columns.
+    """
     send = F.struct(F.col("from_acct").alias("acct"), F.col("to_acct").alias("peer"),
-                    F.lit(True).alias("is_send"), F.col("from_acct_type").alias("acct_type"))
+                    F.lit(True).alias("is_send"))
     recv = F.struct(F.col("to_acct").alias("acct"), F.col("from_acct").alias("peer"),
-                    F.lit(False).alias("is_send"), F.col("to_acct_type").alias("acct_type"))
+                    F.lit(False).alias("is_send"))
     return (txn.select(F.inline(F.array(send, recv)),
+                       "from_acct_type", "to_acct_type",
                        F.col("txn_amt").alias("amt"),
                        F.col("txn_date").alias("day"),
                        F.col("currency_type").alias("currency"),
                        F.col("channel_type").alias("channel"),
                        F.col("is_self_txn").alias("self_flag"))
-            .where(F.col("acct").isNotNull()))
+            .where(F.col("acct").isNotNull())
+            .select("acct", "peer", "is_send",
+                    F.when(F.col("is_send"), F.col("from_acct_type"))
+                    .otherwise(F.col("to_acct_type")).alias("acct_type"),
+                    "amt", "day", "currency", "channel", "self_flag"))
 
 
 def side(direction: str):
