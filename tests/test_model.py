@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG
 from txnrisk.operators import dataset, model
 from txnrisk.operators.legs import to_legs
-from txnrisk.plans.detect import fit_detector
+from txnrisk.plans.detect import fit_detector, held_out, holdout_accuracy
 from txnrisk.sources.io import TableSet
 
 SMALL = replace(DEFAULT_CONFIG, forest=replace(DEFAULT_CONFIG.forest, num_trees=20))
@@ -81,3 +81,26 @@ def test_default_settings():
     assert rf.getMinInstancesPerNode() == 5 and rf.getFeatureSubsetStrategy() == "sqrt"
     assert rf.getSubsamplingRate() == 0.8 and rf.getSeed() == 42
     assert rf.getWeightCol() == "weight"
+
+
+def test_holdout_split_counts_match_a_recount(spark, data_root):
+    """The held-back and training sets equal a recount from the plain tables."""
+    t = TableSet(spark, f"{data_root}/sf0.01")
+    got = holdout_accuracy(t.transfers(), t.alerts(), t.targets(), config=SMALL).first()
+
+    legs = to_legs(t.transfers())
+    home_rows = {r.acct for r in legs.where(F.col("acct_type") == 1).select("acct").collect()}
+    targets = {r.acct for r in t.targets().collect()}
+    alerts = {r.acct for r in t.alerts().collect() if r.acct is not None}
+    ids = spark.createDataFrame([(a,) for a in home_rows | alerts], "acct string")
+    held = {r.acct for r in ids.where(held_out(SMALL.holdout_buckets)).collect()}
+    candidates = home_rows - targets
+    evaluation = candidates & held
+    training = candidates - held
+    assert got.eval_rows == len(evaluation)
+    assert got.eval_positives == len(evaluation & alerts)
+    assert got.training_rows == len(training)
+    assert got.training_positives == len(training & alerts)
+    assert 0 <= got.true_positives <= min(got.predicted_positives, got.eval_positives)
+    if got.eval_positives:
+        assert got.recall == pytest.approx(got.true_positives / got.eval_positives)

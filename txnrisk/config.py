@@ -56,6 +56,8 @@ class RiskConfig:
     burst_min_senders: int = 5
     burst_max_outflows: int = 3
     burst_pass_share: float = 0.8
+    # Held-out evaluation: one bucket of this many, chosen by a hash of the id.
+    holdout_buckets: int = 5
     forest: ForestParams = field(default_factory=ForestParams)
 
 

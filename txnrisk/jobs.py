@@ -21,7 +21,8 @@ from txnrisk.operators import compare, dataset, derived, model
 from txnrisk.operators.graph import alert_peers, first_hop_accounts as _first_hop, peer_kinds
 from txnrisk.operators.legs import date_bounds, to_legs
 from txnrisk.plans import patterns, reports
-from txnrisk.plans.detect import fit_detector, refresh_comparison
+from txnrisk.plans.detect import fit_detector, holdout_accuracy as _holdout_accuracy
+from txnrisk.plans.detect import refresh_comparison
 from txnrisk.plans.features import account_features as _account_features
 from txnrisk.session import new_work_dir
 from txnrisk.sources.io import TableSet, read_written_predictions, write_predictions
@@ -393,6 +394,13 @@ def detect_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written_predictions(spark, out)
 
 
+def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall on a held-back fifth of accounts whose alert status
+    neither seeds the features nor labels the training rows."""
+    t = _tables(spark, data_dir)
+    return _holdout_accuracy(t.transfers(), t.alerts(), t.targets())
+
+
 def refresh_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run detection, write its labels, and compare them with the previous run."""
     new = detect_accounts(spark, data_dir)
