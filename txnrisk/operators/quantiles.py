@@ -10,7 +10,7 @@ account's amounts in one task:
 2. Groups with at most ``max_distinct`` distinct amounts - nearly all
    accounts - take Spark's ``percentile`` with the counts as frequencies; its
    memory is bounded by ``max_distinct``.
-3. Larger groups (hubs) use rank selection. Approximate quantiles of their
+3. Larger groups (hubs), when there are any, use rank selection. Approximate quantiles of their
    distinct amounts cut each group into ``buckets`` ranges; bucket totals and
    their running sums locate the bucket holding each wanted rank; only those
    buckets are sorted, each holding about ``1 / buckets`` of the group's
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators.legs import SIDES
+from txnrisk.session import reliable_checkpoint
 
 _KEY = ["acct", "is_send"]
 _NAMES = {0.25: "q25", 0.5: "median", 0.75: "q75"}
@@ -51,11 +52,14 @@ def _rank_selection(counts: DataFrame, sizes: DataFrame, ps, buckets: int) -> Da
     """Exact quartiles ``(acct, is_send, qs)`` of large groups by rank selection."""
     cuts = [k / buckets for k in range(1, buckets)]
     grouped = counts.join(sizes.select(*_KEY), _KEY)
-    bounds = grouped.groupBy(*_KEY).agg(
-        F.percentile_approx("amt", cuts, 20 * buckets).alias("bounds"))
-    bucketed = (grouped.join(bounds, _KEY)
-                .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("amt"))))
-                .drop("bounds"))
+    if cuts:
+        bounds = grouped.groupBy(*_KEY).agg(
+            F.percentile_approx("amt", cuts, 20 * buckets).alias("bounds"))
+        bucketed = (grouped.join(bounds, _KEY)
+                    .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("amt"))))
+                    .drop("bounds"))
+    else:
+        bucketed = grouped.withColumn("bucket", F.lit(0))
     totals = bucketed.groupBy(*_KEY, "bucket").agg(F.sum("cnt").alias("bcnt"))
     running = Window.partitionBy(*_KEY).orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -95,12 +99,22 @@ def _rank_selection(counts: DataFrame, sizes: DataFrame, ps, buckets: int) -> Da
 
 def exact_quartiles_by_side(legs: DataFrame, ps=(0.25, 0.5, 0.75),
                             max_distinct: int = 50_000, buckets: int = 64) -> DataFrame:
-    """``(acct, is_send, qs)`` with ``qs`` the exact p-quantiles, in the order of ``ps``."""
-    counts = amount_counts(legs)
-    sizes = counts.groupBy(*_KEY).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("nd"))
+    """``(acct, is_send, qs)`` with ``qs`` the exact p-quantiles, in the order of ``ps``.
+
+    The per-amount counts and the per-group sizes are written once to the
+    shared checkpoint folder, so every later step reads them back instead of
+    scanning and shuffling the leg table again. Rank selection runs only when
+    a filtered read of the sizes finds a group above ``max_distinct``.
+    """
+    counts = reliable_checkpoint(amount_counts(legs))
+    sizes = reliable_checkpoint(
+        counts.groupBy(*_KEY).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("nd")))
+    large_sizes = sizes.where(F.col("nd") > max_distinct)
+    if large_sizes.isEmpty():
+        return counts.groupBy(*_KEY).agg(F.percentile("amt", _pct(ps), F.col("cnt")).alias("qs"))
     small = (counts.join(sizes.where(F.col("nd") <= max_distinct).select(*_KEY), _KEY, "left_semi")
              .groupBy(*_KEY).agg(F.percentile("amt", _pct(ps), F.col("cnt")).alias("qs")))
-    large = _rank_selection(counts, sizes.where(F.col("nd") > max_distinct), ps, buckets)
+    large = _rank_selection(counts, large_sizes, ps, buckets)
     return small.unionByName(large)
 
 
