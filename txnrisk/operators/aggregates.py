@@ -191,9 +191,14 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
                        kinds: DataFrame | None = None,
                        values: DataFrame | None = None,
                        quantile_method: str = "exact",
+                       with_type_codes: bool = False,
                        config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per account with a leg and the columns of the requested families.
 
+    With ``with_type_codes`` the same aggregation also keeps ``_codes``, the
+    set of the account's type codes (see ``dataset.account_types``), so the
+    type needs no scan of its own.
+
     ``bounds`` (one row ``lo, hi``) is needed by ``recent`` and ``halves``;
     ``kinds`` (``peer, peer_kind``) by ``alert``, ``indirect`` and
     ``alert_peers``. ``values`` may pass a distinct-value table already built
@@ -217,6 +222,8 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
         work = with_bounds(work, bounds)
 
     exprs: dict[str, Column] = {"_legs": F.count(F.lit(1))}
+    if with_type_codes:
+        exprs["_codes"] = F.collect_set(F.struct(F.col("acct_type").cast("int").alias("acct_type")))
     for fam in families:
         if fam not in DISTINCT_FAMILIES and fam != "quantiles":
             exprs.update(_algebraic(fam, config))
@@ -232,7 +239,7 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
         table = table.join(quantile_ops.side_quartiles(legs, quantile_method, config),
                            "acct", "left")
 
-    columns = [F.col("acct")]
+    columns = [F.col("acct")] + ([F.col("_codes")] if with_type_codes else [])
     for fam in families:
         columns += [fill_zero(F.col(name), t).alias(name) for name, t in FAMILY_COLUMNS[fam]]
     return table.select(*columns)

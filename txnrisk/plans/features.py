@@ -11,7 +11,8 @@ Plan shape (the number of shuffles does not grow with the number of features):
    otherwise shuffles, splitting hub partitions (adaptive skew handling).
 5. One ``groupBy('acct')`` computes all algebraic features; distinct counts
    and quartiles join in on the same partitioning.
-6. Zero fill, account type codes, then the derived ratios.
+6. Zero fill, then one row per type code of the account (the code set is
+   collected in the same aggregation), then the derived ratios.
 
 Column order follows ``FEATURE_COLUMNS``; without an alert list the 21 alert
 columns are absent (66 columns instead of 87).
@@ -20,11 +21,11 @@ columns are absent (66 columns instead of 87).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators import derived
 from txnrisk.operators.aggregates import account_aggregates, distinct_values, peer_edges
-from txnrisk.operators.dataset import account_types, attach_account_type
 from txnrisk.operators.graph import peer_kinds
 from txnrisk.operators.legs import date_bounds, to_legs
 
@@ -85,8 +86,9 @@ def account_features(txn: DataFrame, alerts: DataFrame | None = None, *,
         families += ALERT_FAMILIES
         kinds = peer_kinds(peer_edges(values), alerts)
     base = account_aggregates(legs, families, bounds=bounds, kinds=kinds, values=values,
-                              quantile_method=quantile_method, config=config)
-    table = attach_account_type(base, account_types(legs))
+                              quantile_method=quantile_method, with_type_codes=True,
+                              config=config)
+    table = base.select("*", F.inline("_codes")).drop("_codes")
     table = derived.flow_ratios(table)
     table = derived.flow_totals(table)
     table = derived.counterparty_concentration(table)
