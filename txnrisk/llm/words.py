@@ -35,11 +35,11 @@ class StretchHash:
         return mix((self.sums[last] - self.sums[first]) * self.shift[first])
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of every word, in order.
+def find_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts and ends.
 
-    Words are runs without ASCII white space, with A-Z read as a-z. ``starts``
-    says where each text begins in ``data``, and where the last one ends.
+    Words are runs without ASCII white space. ``starts`` says where each text
+    begins in ``data``, and where the last one ends.
     """
     inside = np.ones(256, bool)
     inside[[32, 9, 10, 11, 12, 13]] = False
@@ -48,7 +48,12 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     new_text[starts] = True
     before = np.append(False, inside[:-1]) & ~new_text[:-1]
     after = np.append(inside[1:], False) & ~new_text[1:]
-    first, last = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word, in order, with A-Z read as a-z."""
+    first, last = find_words(data, starts)
     text = np.searchsorted(starts, first, "right") - 1
     return StretchHash(ascii_lower()[data]).of(first, last), text
 
