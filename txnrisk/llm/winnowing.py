@@ -13,7 +13,7 @@ from txnrisk.llm.common import read_table, text_of
 from txnrisk.llm.numbering import number_rows
 
 RUN_WORDS = 5
-WINDOW = 16
+WINDOW = 8
 PLACE_BITS = 25  # of a mark, for the word position; the rest holds the hash
 _PLACES = (1 << PLACE_BITS) - 1
 
