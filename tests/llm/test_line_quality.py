@@ -64,5 +64,5 @@ def test_unseen_documents_are_told_apart(spark):
     unseen = [(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in found if r.doc_id and 200 <= r.doc_id < 1000]
     assert np.mean(unseen) > 0.97
     assert table.limit(0).withColumn("score", quality_score(field)).collect() == []
-    with pytest.raises(ValueError):
-        learn_quality(table.limit(0), labels)
+    blind = learn_quality(table.limit(0), labels)
+    assert {r.score for r in table.withColumn("score", quality_score(blind)).collect()} == {0.5}

@@ -133,7 +133,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_RO
     """Fit the field on at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad; rows with a null are left
-    out). Needs at least one document; with one kind only, all texts score alike.
+    out). Without any labelled document every text scores one half.
     """
     chosen = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
@@ -141,7 +141,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_RO
               .where(F.octet_length("text") <= SAMPLE_BYTES)
               .join(F.broadcast(chosen), "doc_id").select("text", "quality").toArrow().combine_chunks())
     if not sample.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        width = 3 * (len(KINDS) + 3)
+        return LineField(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)))
     good = sample.column("quality").to_numpy() == 1
     return fit_field(*utf8(sample.column("text").combine_chunks()), good)
 

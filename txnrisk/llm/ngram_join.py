@@ -69,6 +69,7 @@ def candidate_keys(owner: np.ndarray, grams: np.ndarray, rows: int,
     bounds = _size_classes(sizes.max(initial=0) * 100 // percent + 1)
     own = np.searchsorted(bounds, sizes)
     differ = (100 - percent) * (sizes + sizes * 100 // percent) // (100 + percent)
+    density = 1.25 * (100 - percent) / (100 + percent) * (1 + 100 / percent)
     above = sizes * 100 // percent > bounds[own]  # may have a similar set in the next class
     rank = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
     texts, keys = [], []
@@ -83,7 +84,7 @@ def candidate_keys(owner: np.ndarray, grams: np.ndarray, rows: int,
 
     for level in (own, own + 1):
         use = (level > 0) & (sizes > 0) & (above | (level == own))
-        parts = np.where(use, bounds[np.minimum(level, len(bounds) - 1)] * 11 // 50 + 2, 0)
+        parts = np.where(use, (bounds[np.minimum(level, len(bounds) - 1)] * density).astype(int) + 2, 0)
         first = np.cumsum(parts) - parts
         members = np.flatnonzero(use[owner])
         at, gram = owner[members], grams[members]
@@ -155,7 +156,7 @@ def _linked(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
 
-def _blocks(members: DataFrame, block_rows: int) -> DataFrame:
+def _blocks(members: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """Deal ``doc_id, root, n_shingles`` into blocks, so that all similar pairs meet in one.
 
     Groups of candidates that fit into a block stay whole, and share blocks. A
@@ -169,7 +170,7 @@ def _blocks(members: DataFrame, block_rows: int) -> DataFrame:
     small = members.where(fits).select("doc_id", F.concat(
         F.lit("s"), F.pmod(F.xxhash64("root"), F.lit(bins))).alias("block"))
 
-    step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / MIN_PERCENT)))
+    step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)))
     large = members.where(~fits).select("doc_id", "root", step.alias("_step"))
     cuts = (large.groupBy("root", "_step").agg(F.ceil(F.count("*") * 2 / block_rows).alias("_cuts"))
             .withColumn("_other", F.explode(F.array(*[F.col("_step") + i for i in (-1, 0, 1)]))))
@@ -192,7 +193,8 @@ def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: in
     Two documents link when their overlap is at least ``percent`` of their
     union; the component is the smallest id that links lead to. Equal sets are
     joined once, for all their documents. Null, empty and blank texts have no
-    n-grams and stand alone. Ids must be unique.
+    n-grams and stand alone. Rows with the same id are one document. ``percent``
+    is at least 70.
     """
     sketches = written(sketch_documents(documents, size, percent), "sketches")
     sets = sketches.select("doc_id", "n_shingles", "digest").where("n_shingles > 0")
@@ -206,7 +208,7 @@ def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: in
     members = written(first.join(candidates, F.col("first") == F.col("node"))
                       .select(F.col("first").alias("doc_id"), "root", "n_shingles"), "members")
 
-    blocks = _blocks(members, block_rows).join(
+    blocks = _blocks(members, percent, block_rows).join(
         documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     links = blocks.groupBy("block").applyInArrow(
         lambda table: _linked(table, size, percent), "a long, b long")
@@ -218,6 +220,17 @@ def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: in
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def keep_one_of_each(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Keep the document with the smallest id of each group of similar ones.
+
+    Rows without an id count as one document, as do rows with the same id.
+    """
+    groups = similar_documents(documents, size, percent)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_first")).distinct()
+    return documents.join(first, documents["doc_id"].eqNullSafe(first["_first"]), "left_semi")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return similar_documents(read_table(spark, data_dir, "documents"))
