@@ -27,7 +27,7 @@ from txnrisk.llm.words import StretchHash
 
 REPEAT_BYTES = 400
 GRAM = 16  # bytes whose hash ranks a place for a cut
-PASSES = 8  # suffixes of very short phrases that are still shared then count as repeated
+PASSES = 4  # suffixes of very short phrases that are still shared then count as repeated
 SEGMENT = 32  # neighbouring windows that are judged together first
 _PLACES = np.uint64((1 << 31) - 1)
 
@@ -206,15 +206,18 @@ def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
 
     segments = written(texts.mapInArrow(partial(_segments, size=size),
                                         "key long, low int, high int, inner long, outer long"), "segments")
-    alike = (segments.groupBy("inner").agg(F.count("*").alias("_rows"), F.min("outer").alias("_a"),
-                                           F.max("outer").alias("_b"))
-             .where("_rows > 1").select("inner", (F.col("_a") == F.col("_b")).alias("whole")))
-    judged = written(segments.join(alike, "inner").select("key", "low", "high", "whole"), "judged")
-    windows = written(_over_texts(texts, judged.where("not whole"), partial(_windows, size=size),
+    # Equal segments repeat each other as a whole. Of segments that only have their inner part
+    # in common, one of each kind is looked at window by window.
+    kinds = segments.groupBy("inner", "outer").agg(
+        F.count("*").alias("rows"), F.min(F.struct("key", "low", "high")).alias("first"))
+    alike = kinds.groupBy("inner").agg(F.count("*").alias("kinds"), F.sum("rows").alias("_rows"))
+    judged = written(kinds.join(alike.where("_rows > 1").drop("_rows"), "inner"), "judged")
+    whole = segments.join(judged.where("rows > 1"), ["inner", "outer"], "left_semi").select("key", "low", "high")
+    windows = written(_over_texts(texts, judged.where("kinds > 1").select("first.*"), partial(_windows, size=size),
                                   "key long, low int, window long"), "windows")
     again = windows.groupBy("window").agg(F.count("*").alias("_rows")).where("_rows > 1").select("window")
     single = windows.join(again, "window", "left_semi").select("key", "low", F.col("low").alias("high"))
-    found = _over_texts(texts, judged.where("whole").select("key", "low", "high").union(single),
+    found = _over_texts(texts, whole.union(single),
                         partial(_cut_out, size=size), "key long, n_removed long, n_spans long, kept binary, kept_text string")
     return found.join(copied, "key", "left_anti").union(copied)
 
