@@ -20,7 +20,7 @@ from txnrisk.llm.words import ngram_hashes, word_hashes
 
 NGRAM_WORDS = 4
 MIN_PERCENT = 85
-BLOCK_ROWS = 256
+BLOCK_ROWS = 2048
 # Sets of up to so many n-grams are brought together by pairs of n-grams, larger ones by parts.
 SMALL_SET = 48
 SKETCH = "doc_id long, n_shingles long, digest long, keys array<long>"
@@ -128,7 +128,7 @@ def overlaps(owner: np.ndarray, grams: np.ndarray, rows: int) -> np.ndarray:
     """The product of the texts-by-n-grams matrix with its transpose, above the diagonal."""
     order = np.lexsort((owner, grams))
     owner, grams = owner[order], grams[order]
-    counts = np.zeros(rows * rows, np.int64)
+    counts = np.zeros(rows * rows, np.int32)
     left, lag = np.arange(len(grams)), 1
     while len(left := left[left + lag < len(grams)]):
         left = left[grams[left + lag] == grams[left]]
@@ -147,7 +147,7 @@ def _linked(table: pa.Table, size: int, percent: int) -> pa.Table:
     owner, grams = ngram_sets(*utf8(text), size)
     both = overlaps(owner, grams, rows)
     sizes = np.bincount(owner, minlength=rows)
-    near = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both))
+    near = (both > 0) & ((100 + percent) * both >= percent * (sizes[:, None] + sizes))
     near |= near.T | np.eye(rows, dtype=bool)
     root = np.arange(rows)
     while (lower := np.where(near, root, rows).min(axis=1, initial=rows)).tolist() != root.tolist():
@@ -160,30 +160,27 @@ def _blocks(members: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """Deal ``doc_id, root, n_shingles`` into blocks, so that all similar pairs meet in one.
 
     Groups of candidates that fit into a block stay whole, and share blocks. A
-    larger group is cut by set size and by hash; each two cuts whose sizes allow
-    similar documents form a block.
+    larger group is split by set size, where each document also joins the next
+    larger ones. What is still too large is cut by hash, and each two cuts form
+    a block.
     """
     counts = members.groupBy("root").agg(F.count("*").alias("_rows"))
     members = members.join(counts, "root")
     fits = F.col("_rows") <= block_rows
     bins = max(1, (members.where(fits).count() * 2) // block_rows)
-    small = members.where(fits).select("doc_id", F.concat(
-        F.lit("s"), F.pmod(F.xxhash64("root"), F.lit(bins))).alias("block"))
+    small = members.where(fits).select("doc_id", F.concat_ws(
+        "/", F.lit("small"), F.pmod(F.xxhash64("root"), F.lit(bins))).alias("block"))
 
     step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)))
-    large = members.where(~fits).select("doc_id", "root", step.alias("_step"))
-    cuts = (large.groupBy("root", "_step").agg(F.ceil(F.count("*") * 2 / block_rows).alias("_cuts"))
-            .withColumn("_other", F.explode(F.array(*[F.col("_step") + i for i in (-1, 0, 1)]))))
-    own = cuts.where("_other = _step").select("root", "_step", F.col("_cuts").alias("_own"))
-    here = F.struct("_step", F.pmod(F.xxhash64("doc_id"), "_own").alias("_cut"))
-    there = F.struct(F.col("_there").alias("_step"), F.col("_cut").cast("long").alias("_cut"))
-    large = (large.join(own, ["root", "_step"]).withColumn("_here", here)
-             .join(cuts.select("root", F.col("_other").alias("_step"), F.col("_step").alias("_there"),
-                               "_cuts"), ["root", "_step"])
-             .withColumn("_cut", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cuts") - 1)))
-             .select("doc_id", F.concat_ws("/", "root", F.to_json(F.least("_here", there)),
-                                           F.to_json(F.greatest("_here", there))).alias("block")))
-    return small.union(large.distinct())
+    large = members.where(~fits).select("doc_id", "root", F.explode(F.array(step, step + 1)).alias("step"))
+    cuts = large.groupBy("root", "step").agg(F.count("*").alias("_rows")).withColumn(
+        "cuts", F.when(F.col("_rows") <= block_rows, 1).otherwise(F.ceil(F.col("_rows") * 2 / block_rows)))
+    own = F.pmod(F.xxhash64("doc_id"), "cuts")
+    large = (large.join(cuts, ["root", "step"])
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
+             .select("doc_id", F.concat_ws("/", "root", "step", F.least(own, "other"),
+                                           F.greatest(own, "other")).alias("block")))
+    return small.union(large)
 
 
 def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: int = MIN_PERCENT,
