@@ -47,8 +47,8 @@ def example():
 def test_groups_equal_comparison_of_all_pairs(spark):
     rows = example()
     table = spark.createDataFrame([("s", i, text, 1, "x") for i, text in rows], SCHEMA).repartition(3)
-    for block_rows in (2048, 8):
-        found = similar_documents(table, block_rows=block_rows).collect()
+    for block_size in (1 << 20, 5000):
+        found = similar_documents(table, block_size=block_size).collect()
         assert {tuple(row) for row in found} == brute(rows)
         assert len(found) == len(rows)
 

@@ -20,7 +20,8 @@ from txnrisk.llm.words import ngram_hashes, word_hashes
 
 NGRAM_WORDS = 4
 MIN_PERCENT = 85
-BLOCK_ROWS = 2048
+# Size of a block: the n-grams of its documents, each counted with some more for its row.
+BLOCK_SIZE, ROW_SIZE = 1 << 20, 512
 # Sets of up to so many n-grams are brought together by pairs of n-grams, larger ones by parts.
 SMALL_SET = 48
 SKETCH = "doc_id long, n_shingles long, digest long, keys array<long>"
@@ -156,7 +157,7 @@ def _linked(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
 
-def _blocks(members: DataFrame, percent: int, block_rows: int) -> DataFrame:
+def _blocks(members: DataFrame, percent: int, block_size: int) -> DataFrame:
     """Deal ``doc_id, root, n_shingles`` into blocks, so that all similar pairs meet in one.
 
     Groups of candidates that fit into a block stay whole, and share blocks. A
@@ -164,17 +165,19 @@ def _blocks(members: DataFrame, percent: int, block_rows: int) -> DataFrame:
     larger ones. What is still too large is cut by hash, and each two cuts form
     a block.
     """
-    counts = members.groupBy("root").agg(F.count("*").alias("_rows"))
+    size = F.col("n_shingles") + ROW_SIZE
+    counts = members.groupBy("root").agg(F.sum(size).alias("_size"))
     members = members.join(counts, "root")
-    fits = F.col("_rows") <= block_rows
-    bins = max(1, (members.where(fits).count() * 2) // block_rows)
+    fits = F.col("_size") <= block_size
+    total = members.where(fits).agg(F.sum(size)).first()[0] or 0
+    bins = max(1, total * 2 // block_size)
     small = members.where(fits).select("doc_id", F.concat_ws(
         "/", F.lit("small"), F.pmod(F.xxhash64("root"), F.lit(bins))).alias("block"))
 
     step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)))
-    large = members.where(~fits).select("doc_id", "root", F.explode(F.array(step, step + 1)).alias("step"))
-    cuts = large.groupBy("root", "step").agg(F.count("*").alias("_rows")).withColumn(
-        "cuts", F.when(F.col("_rows") <= block_rows, 1).otherwise(F.ceil(F.col("_rows") * 2 / block_rows)))
+    large = members.where(~fits).select("doc_id", "root", "n_shingles", F.explode(F.array(step, step + 1)).alias("step"))
+    cuts = large.groupBy("root", "step").agg(F.sum(size).alias("_size")).withColumn(
+        "cuts", F.when(F.col("_size") <= block_size, 1).otherwise(F.ceil(F.col("_size") * 2 / block_size)))
     own = F.pmod(F.xxhash64("doc_id"), "cuts")
     large = (large.join(cuts, ["root", "step"])
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
@@ -184,7 +187,7 @@ def _blocks(members: DataFrame, percent: int, block_rows: int) -> DataFrame:
 
 
 def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: int = MIN_PERCENT,
-                      block_rows: int = BLOCK_ROWS) -> DataFrame:
+                      block_size: int = BLOCK_SIZE) -> DataFrame:
     """Group documents whose n-gram sets are similar: ``doc_id, n_shingles, component_id``.
 
     Two documents link when their overlap is at least ``percent`` of their
@@ -205,7 +208,7 @@ def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: in
     members = written(first.join(candidates, F.col("first") == F.col("node"))
                       .select(F.col("first").alias("doc_id"), "root", "n_shingles"), "members")
 
-    blocks = _blocks(members, percent, block_rows).join(
+    blocks = _blocks(members, percent, block_size).join(
         documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     links = blocks.groupBy("block").applyInArrow(
         lambda table: _linked(table, size, percent), "a long, b long")
