@@ -23,7 +23,8 @@ MIN_PERCENT = 85
 # Size of a block: the n-grams of its documents, each counted with some more for its row.
 BLOCK_SIZE, ROW_SIZE = 1 << 20, 512
 # Sets of up to so many n-grams are brought together by pairs of n-grams, larger ones by parts.
-SMALL_SET = 48
+SMALL_SET = 20
+KEYS, SAME_PART = 80, 0.2
 SKETCH = "doc_id long, n_shingles long, digest long, keys array<long>"
 
 
@@ -62,44 +63,46 @@ def candidate_keys(owner: np.ndarray, grams: np.ndarray, rows: int,
     """Text number and value of keys, one of which any two similar sets have in common.
 
     Sets of sizes a and b that are similar differ in at most
-    ``(100 - percent) * (a + b) / (100 + percent)`` n-grams. Cut into more
-    parts than that, they agree in a whole part, which is a key. Small sets
-    agree in two of their first n-grams instead.
+    ``(100 - percent) * (a + b) / (100 + percent)`` n-grams. They are cut by
+    hash into so many parts that each part, which is a key, is the same in both
+    with a chance of ``SAME_PART`` or more, and ``KEYS`` parts are made; all of
+    them differ less than once in ten million pairs just at the limit. Small
+    sets always agree in two of their first n-grams instead.
     """
     sizes = np.bincount(owner, minlength=rows)
     bounds = _size_classes(sizes.max(initial=0) * 100 // percent + 1)
     own = np.searchsorted(bounds, sizes)
-    differ = (100 - percent) * (sizes + sizes * 100 // percent) // (100 + percent)
-    density = 1.25 * (100 - percent) / (100 + percent) * (1 + 100 / percent)
     above = sizes * 100 // percent > bounds[own]  # may have a similar set in the next class
     rank = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
     texts, keys = [], []
 
-    small = own == 0
-    prefix = np.where(small, sizes - -(-sizes * percent // 100) + 2, 0)
+    prefix = np.where(own == 0, sizes - -(-sizes * percent // 100) + 2, 0)
     head = np.flatnonzero(rank < prefix[owner])
     for lag in range(1, int(prefix.max(initial=0))):
         pair = head[:-lag][owner[head[:-lag]] == owner[head[lag:]]] if lag < len(head) else head[:0]
         texts.append(owner[pair])
         keys.append(mix(grams[pair] * np.uint64(3) + grams[pair + lag]))
 
+    differ = np.maximum(1, 2 * bounds * (100 - percent) // (100 + percent))
+    parts_of = np.ceil(1 / (1 - SAME_PART ** (1 / differ))).astype(np.int64)
     for level in (own, own + 1):
         use = (level > 0) & (sizes > 0) & (above | (level == own))
-        parts = np.where(use, (bounds[np.minimum(level, len(bounds) - 1)] * density).astype(int) + 2, 0)
-        first = np.cumsum(parts) - parts
+        parts = parts_of[np.minimum(level, len(bounds) - 1)]
         members = np.flatnonzero(use[owner])
-        at, gram = owner[members], grams[members]
-        cell = first[at] + (mix(gram) >> np.uint64(33)).astype(np.int64) % parts[at]
-        sums = np.zeros(parts.sum(), np.uint64)
-        np.add.at(sums, cell, mix(gram + np.uint64(1)))
-        filled = np.flatnonzero(sums)
-        text = np.repeat(np.arange(rows), parts)[filled]
-        place = np.arange(len(filled)) - np.searchsorted(text, text)
-        sent = place <= differ[text]
-        filled, text = filled[sent], text[sent]
-        texts.append(text)
-        keys.append(mix(sums[filled] + (filled - first[text]).astype(np.uint64)
-                        + (level[text] << 32).astype(np.uint64)))
+        for turn in range(KEYS):
+            members = members[turn * parts[owner[members]] < KEYS]
+            if not len(members):
+                break
+            at = owner[members]
+            part = (mix(grams[members] + np.uint64(turn + 1)) >> np.uint64(33)).astype(np.int64) % parts[at]
+            part += turn * parts[at]
+            made = part < KEYS
+            sums = np.zeros(rows * KEYS, np.uint64)
+            np.add.at(sums, at[made] * KEYS + part[made], mix(grams[members[made]] ^ np.uint64(percent)))
+            filled = np.flatnonzero(sums)
+            text = filled // KEYS
+            texts.append(text)
+            keys.append(mix(sums[filled] + (filled % KEYS + level[text] * KEYS).astype(np.uint64)))
     return np.concatenate(texts), np.concatenate(keys)
 
 
