@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from txnrisk.llm.common import mix, read_table, text_of, utf8, written
+from txnrisk.llm.common import mix, read_table, steps, text_of, utf8, written
 from txnrisk.llm.words import ngram_hashes, word_hashes
 
 SHARD_BYTES = 16 << 20
@@ -49,9 +49,13 @@ class Mixture:
 
 def _tokens(text: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token hashes of the texts with an end after each, the token before each, and the text number."""
-    data, starts = utf8(text.combine_chunks())
-    words, owner = word_hashes(data, starts)
-    rows = len(starts) - 1
+    rows, words, owner = 0, [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for part in steps(pa.table({"text": text}).combine_chunks().to_batches(), "text"):
+        found, number = word_hashes(*utf8(part.column("text")))
+        words.append(found)
+        owner.append(number + rows)
+        rows += part.num_rows
+    words, owner = np.concatenate(words), np.concatenate(owner)
     ends = np.cumsum(np.bincount(owner, minlength=rows) + 1) - 1
     tokens = np.full(len(words) + rows, END, np.uint64)
     tokens[np.arange(len(words)) + owner] = words
