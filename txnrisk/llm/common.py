@@ -12,7 +12,7 @@ from txnrisk.session import new_work_dir
 
 # Text bytes that one step of a vectorised function handles at once. Documents
 # are never cut, so a longer document makes a longer step.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
