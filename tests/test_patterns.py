@@ -4,7 +4,7 @@ The rows are made up for the test. Account M collects small amounts from
 five senders (one of them twice) and passes the money on in one large
 transfer in the next window; N collects the same way but spreads the money
 over five transfers; P collects but sends only two windows later; Q hears
-from four senders only. H is a hub: it takes part in most transfers.
+from four senders only; R sends some money before any arrives. H is a hub: it takes part in most transfers.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ BURST_ROWS = (
     + [transfer("P", "X", 50.0, 9)]                            # two windows later
     + collect("Q", ["a", "b", "c", "d"], 3)
     + [transfer("Q", "X", 40.0, 4)]                            # four senders only
+    + collect("R", ["a", "b", "c", "d", "e"], 13)              # over a multiple of three days
+    + [transfer("R", "X", 45.0, 12), transfer("R", "X", 48.0, 17)]   # one sent before any came
     + [transfer("M", None, 1.0, 30)]                           # null receiver, far away
 )
 
@@ -49,7 +51,7 @@ def bursts(spark):
 
 
 def test_only_the_pass_through_account_is_reported(bursts):
-    assert list(bursts) == [("M", 3)]
+    assert set(bursts) == {("M", 3), ("R", 13)}           # a day earlier or later misses a sender
 
 
 def test_burst_columns(bursts):
@@ -62,13 +64,14 @@ def test_burst_columns(bursts):
 
 def brute_force_bursts(rows, cfg):
     """Every (account, window) checked by looping over the transfers."""
-    width = cfg.burst_days
+    width, days = cfg.burst_days, [r[6] for r in rows]
     found = set()
     accounts = {r[2] for r in rows if r[2] is not None}
     for acct in accounts:
-        for start in {r[6] // width * width for r in rows if r[2] == acct}:
+        for start in range(min(days) - width, max(days) + 1):
             ins = [r for r in rows if r[2] == acct and start <= r[6] < start + width]
-            outs = [r for r in rows if r[0] == acct and start <= r[6] < start + 2 * width]
+            first = min((r[6] for r in ins), default=start)
+            outs = [r for r in rows if r[0] == acct and first <= r[6] < start + 2 * width]
             senders = {r[0] for r in ins}
             in_amt = sum(r[5] for r in ins)
             if (len(senders) >= cfg.burst_min_senders and in_amt > 0

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import unbiased_skew
 from txnrisk.operators import aggregates as agg
 from txnrisk.operators import dataset
 from txnrisk.operators.graph import alert_peers, first_hop_accounts, peer_kinds
@@ -174,3 +175,10 @@ def test_standalone_operators_agree_with_feature_table(txn, alerts, features):
             full = row(features, r.acct)
             for name in part.columns[1:]:
                 assert r[name] == pytest.approx(full[name]), (r.acct, name)
+
+
+def test_equal_amounts_in_several_partitions_have_no_skew(spark):
+    rows = [(f"acct{i % 50}", 0.1 * (i % 50) + 0.7) for i in range(550)]
+    table = spark.createDataFrame(rows, "acct string, amt double").repartition(7)
+    found = table.groupBy("acct").agg(unbiased_skew(F.col("amt")).alias("skew")).collect()
+    assert {r["skew"] for r in found} == {0.0}

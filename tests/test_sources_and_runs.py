@@ -110,3 +110,19 @@ def test_unreadable_values_become_null(spark):
     r = load_transfers(spark, path).first()
     assert r.from_acct_type is None and r.txn_amt is None and r.txn_date is None
     assert r.currency_type == "twd" and r.channel_type == "99"
+
+
+def test_ids_and_labels_survive_writing(spark, tmp_path):
+    rows = [(" lead", 1), ("trail ", 0), ("", None), (None, 1), ("a,\"b\"", 0), ("same", 1), ("same", 1)]
+    write_predictions(spark.createDataFrame(rows, "acct string, label int"), f"{tmp_path}/run")
+    found = [tuple(r) for r in read_written_predictions(spark, f"{tmp_path}/run").collect()]
+    assert sorted(found, key=str) == sorted(rows, key=str)
+
+
+def test_whole_numbers_with_decimals_in_csv(spark, tmp_path):
+    header = "txn_date,from_acct,to_acct,from_acct_type,to_acct_type,is_self_txn,txn_amt,currency_type,channel_type"
+    days = ["3", "3.0", "3.5", "x", ""]
+    (tmp_path / "transfers.csv").write_text(header + "\n" + "".join(f"{d},a,b,1.0,2,N,1.5,TWD,1\n" for d in days))
+    found = load_transfers(spark, f"{tmp_path}/transfers.csv").collect()
+    assert [r.txn_date for r in found] == [3, 3, None, None, None]
+    assert {(r.from_acct_type, r.to_acct_type) for r in found} == {(1, 2)}

@@ -33,13 +33,14 @@ def unbiased_skew(values: Column) -> Column:
     """Aggregate: bias-adjusted sample skewness (Fisher-Pearson G1).
 
     Spark's ``skewness`` is the population form g1 = m3 / m2^1.5; the sample
-    form scales it by sqrt(n(n-1)) / (n-2). Fewer than three values or a
-    constant sample give 0.
+    form scales it by sqrt(n(n-1)) / (n-2). Fewer than three values or equal
+    ones give 0; that is judged by their extremes, since moments merged from
+    several partitions carry rounding noise.
     """
     n = F.count(values).cast("double")
     g1 = F.skewness(values)
     adjusted = g1 * F.sqrt(n * (n - 1)) / (n - 2)
-    return F.when((n >= 3) & (F.stddev_pop(values) > 0), adjusted).otherwise(F.lit(0.0))
+    return F.when((n >= 3) & (F.max(values) > F.min(values)), adjusted).otherwise(F.lit(0.0))
 
 
 def fill_zero(col: Column, sql_type: str) -> Column:

@@ -386,10 +386,14 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.apply_threshold(scores, DEFAULT_CONFIG.threshold)
 
 
-def detect_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every target row, write ``acct,label`` CSV and return what was written."""
+def detect_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Label every target row, write ``acct,label`` CSV and return what was written.
+
+    ``out`` names the folder to write, replacing earlier output there; without
+    it a new one is made under the session's checkpoint folder.
+    """
     run = _fit(spark, data_dir)
-    out = new_work_dir(spark, "detect_accounts")
+    out = out or new_work_dir(spark, "detect_accounts")
     write_predictions(run.predictions, out)
     return read_written_predictions(spark, out)
 

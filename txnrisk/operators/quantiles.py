@@ -4,17 +4,13 @@ Exact quartiles interpolate linearly at position ``p (n - 1)`` of the sorted
 non-null amounts, repeats counted. They are computed without ever holding one
 account's amounts in one task:
 
-1. Amounts are first counted per ``(acct, side, amount)``. The shuffle is keyed
-   by the amount too, so a hub account spreads over all partitions, and
-   repeated amounts collapse on the map side.
-2. Groups with at most ``max_distinct`` distinct amounts - nearly all
-   accounts - take Spark's ``percentile`` with the counts as frequencies; its
-   memory is bounded by ``max_distinct``.
-3. Larger groups (hubs), when there are any, use rank selection. Approximate quantiles of their
-   distinct amounts cut each group into ``buckets`` ranges; bucket totals and
-   their running sums locate the bucket holding each wanted rank; only those
-   buckets are sorted, each holding about ``1 / buckets`` of the group's
-   distinct amounts. The result is exact.
+1. Amounts are counted per ``(acct, side, amount)``. The shuffle is keyed by the
+   amount too, so a hub account spreads over all partitions, and repeated
+   amounts collapse on the map side.
+2. The counts are sorted by range of all three columns and written once, with
+   the number of their partition. A hub then covers several partitions.
+3. How many amounts of a group lie in earlier partitions gives every row its
+   ranks, and only the rows at a wanted rank are kept: six per group at most.
 
 Approximate quartiles (``method='approx'``) use mergeable quantile sketches
 (``percentile_approx``) and return amounts that occur in the data, with rank
@@ -44,84 +40,49 @@ def amount_counts(legs: DataFrame) -> DataFrame:
             .groupBy(*_KEY, "amt").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def _pct(ps) -> Column:
-    return F.array(*[F.lit(float(p)) for p in ps])
+def ranked_amounts(legs: DataFrame) -> DataFrame:
+    """``(acct, is_send, amt, cnt, part, first, n)``: where each amount stands in its group.
 
-
-def _rank_selection(counts: DataFrame, sizes: DataFrame, ps, buckets: int) -> DataFrame:
-    """Exact quartiles ``(acct, is_send, qs)`` of large groups by rank selection."""
-    cuts = [k / buckets for k in range(1, buckets)]
-    grouped = counts.join(sizes.select(*_KEY), _KEY)
-    if cuts:
-        bounds = grouped.groupBy(*_KEY).agg(
-            F.percentile_approx("amt", cuts, 20 * buckets).alias("bounds"))
-        bucketed = (grouped.join(bounds, _KEY)
-                    .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("amt"))))
-                    .drop("bounds"))
-    else:
-        bucketed = grouped.withColumn("bucket", F.lit(0))
-    totals = bucketed.groupBy(*_KEY, "bucket").agg(F.sum("cnt").alias("bcnt"))
-    running = Window.partitionBy(*_KEY).orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    totals = totals.withColumn("bstart", F.sum("bcnt").over(running) - F.col("bcnt"))
-
-    # Ranks (0-based) needed per group: floor and ceil of p (n - 1) for every p.
-    pos = [F.lit(float(p)) * (F.col("n") - 1) for p in ps]
-    ranks = F.array_distinct(F.array(*[F.floor(x).cast("long") for x in pos],
-                                     *[F.ceil(x).cast("long") for x in pos]))
-    wanted = sizes.select(*_KEY, F.explode(ranks).alias("r"))
-    located = (wanted.join(totals, _KEY)
-               .where((F.col("r") >= F.col("bstart"))
-                      & (F.col("r") < F.col("bstart") + F.col("bcnt")))
-               .select(*_KEY, "bucket", "bstart", "r"))
-
-    in_bucket = Window.partitionBy(*_KEY, "bucket").orderBy("amt").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    needed = located.select(*_KEY, "bucket", "bstart").distinct()
-    values = (bucketed.join(needed, _KEY + ["bucket"])
-              .withColumn("vstart", F.col("bstart") + F.sum("cnt").over(in_bucket) - F.col("cnt")))
-    picked = (values.join(located.select(*_KEY, "bucket", "r"), _KEY + ["bucket"])
-              .where((F.col("r") >= F.col("vstart"))
-                     & (F.col("r") < F.col("vstart") + F.col("cnt")))
-              .groupBy(*_KEY)
-              .agg(F.map_from_entries(F.collect_list(F.struct("r", "amt"))).alias("at")))
-
-    out = picked.join(sizes.select(*_KEY, "n"), _KEY)
-    qs = []
-    for p in ps:
-        x = F.lit(float(p)) * (F.col("n") - 1)
-        lo, hi = F.floor(x).cast("long"), F.ceil(x).cast("long")
-        a_lo, a_hi = F.element_at("at", lo), F.element_at("at", hi)
-        qs.append(F.when(lo == hi, a_lo)
-                  .otherwise((hi.cast("double") - x) * a_lo + (x - lo.cast("double")) * a_hi))
-    return out.select(*_KEY, F.array(*qs).alias("qs"))
-
-
-def exact_quartiles_by_side(legs: DataFrame, ps=(0.25, 0.5, 0.75),
-                            max_distinct: int = 50_000, buckets: int = 64) -> DataFrame:
-    """``(acct, is_send, qs)`` with ``qs`` the exact p-quantiles, in the order of ``ps``.
-
-    The per-amount counts and the per-group sizes are written once to the
-    shared checkpoint folder, so every later step reads them back instead of
-    scanning and shuffling the leg table again. Rank selection runs only when
-    a filtered read of the sizes finds a group above ``max_distinct``.
+    ``first`` is the rank, from 0, of the first of ``cnt`` equal amounts, ``n``
+    the group's size. Rows stay dealt out by group and ``part``, the range
+    partition they were sorted in, so no task gets a whole hub.
     """
-    counts = reliable_checkpoint(amount_counts(legs))
-    sizes = reliable_checkpoint(
-        counts.groupBy(*_KEY).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("nd")))
-    large_sizes = sizes.where(F.col("nd") > max_distinct)
-    if large_sizes.isEmpty():
-        return counts.groupBy(*_KEY).agg(F.percentile("amt", _pct(ps), F.col("cnt")).alias("qs"))
-    small = (counts.join(sizes.where(F.col("nd") <= max_distinct).select(*_KEY), _KEY, "left_semi")
-             .groupBy(*_KEY).agg(F.percentile("amt", _pct(ps), F.col("cnt")).alias("qs")))
-    large = _rank_selection(counts, large_sizes, ps, buckets)
-    return small.unionByName(large)
+    counts = reliable_checkpoint(
+        amount_counts(legs).repartitionByRange(*_KEY, "amt").withColumn("part", F.spark_partition_id()))
+    group = Window.partitionBy(*_KEY)
+    parts = (counts.groupBy(*_KEY, "part").agg(F.sum("cnt").alias("_rows"))
+             .select(*_KEY, "part", F.sum("_rows").over(group).alias("n"),
+                     (F.sum("_rows").over(group.orderBy("part")) - F.col("_rows")).alias("_earlier")))
+    running = Window.partitionBy(*_KEY, "part").orderBy("amt")
+    return (counts.join(parts, [*_KEY, "part"])
+            .withColumn("first", F.col("_earlier") + F.sum("cnt").over(running) - F.col("cnt"))
+            .drop("_earlier"))
+
+
+def exact_quartiles_by_side(legs: DataFrame, ps=(0.25, 0.5, 0.75)) -> DataFrame:
+    """``(acct, is_send, qs)`` with ``qs`` the exact p-quantiles, in the order of ``ps``."""
+    ranked = ranked_amounts(legs)
+    at = [F.lit(float(p)) * (F.col("n") - 1) for p in ps]
+
+    def amount_at(rank: Column) -> Column:
+        rank = rank.cast("long")
+        return F.when((rank >= F.col("first")) & (rank < F.col("first") + F.col("cnt")), F.col("amt"))
+
+    ends = [(amount_at(F.floor(x)), amount_at(F.ceil(x))) for x in at]
+    wanted = ranked.select(*_KEY, "n", *[end.alias(f"_{side}{i}") for i, pair in enumerate(ends)
+                                         for side, end in zip(("low", "high"), pair)])
+    names = wanted.columns[3:]
+    found = (wanted.where(F.coalesce(*names).isNotNull()).groupBy(*_KEY, "n")
+             .agg(*[F.max(name).alias(name) for name in names]))
+    share = [x - F.floor(x) for x in at]
+    return found.select(*_KEY, F.array(*[
+        F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}"))
+        .otherwise((1 - part) * F.col(f"_low{i}") + part * F.col(f"_high{i}"))
+        for i, part in enumerate(share)]).alias("qs"))
 
 
 def side_quartiles(legs: DataFrame, method: str = "exact",
-                   config: RiskConfig = DEFAULT_CONFIG, *,
-                   max_distinct: int = 50_000, buckets: int = 64,
-                   accuracy: int = 10_000) -> DataFrame:
+                   config: RiskConfig = DEFAULT_CONFIG, *, accuracy: int = 10_000) -> DataFrame:
     """One row per account with a non-null amount: ``{q}_{side}_amt`` for each quartile."""
     ps = tuple(config.quantiles)
     names = _names(ps)
@@ -130,7 +91,7 @@ def side_quartiles(legs: DataFrame, method: str = "exact",
                                     list(ps), accuracy).alias(f"_q_{d}") for d in SIDES]
         per_acct = legs.where(F.col("amt").isNotNull()).groupBy("acct").agg(*aggs)
     elif method == "exact":
-        by_side = exact_quartiles_by_side(legs, ps, max_distinct, buckets)
+        by_side = exact_quartiles_by_side(legs, ps)
         per_acct = by_side.groupBy("acct").agg(
             *[F.max(F.when(F.col("is_send") == (d == "send"), F.col("qs"))).alias(f"_q_{d}")
               for d in SIDES])

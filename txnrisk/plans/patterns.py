@@ -61,13 +61,14 @@ def mule_burst_accounts(txn: DataFrame, alerts: DataFrame,
                         config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Windows in which an account collects from many senders and passes the money on.
 
-    Days are cut into fixed windows of ``config.burst_days`` days starting at
-    multiples of that width. A window of an account is reported when
+    Every run of ``config.burst_days`` days is a window, so one burst can show
+    in several. A window of an account is reported when
 
     * at least ``burst_min_senders`` distinct accounts sent it money,
     * the money received is positive,
-    * it sent between 1 and ``burst_max_outflows`` transfers in the same or the
-      next window, carrying at least ``burst_pass_share`` of the money received,
+    * from the day of the first inflow until one width after the window it sent
+      between 1 and ``burst_max_outflows`` transfers, carrying at least
+      ``burst_pass_share`` of the money received,
     * and its mean outflow is larger than its mean inflow (many small in, few
       large out).
 
@@ -75,41 +76,39 @@ def mule_burst_accounts(txn: DataFrame, alerts: DataFrame,
     out_amt, pass_through, is_alert`` where ``pass_through`` is out / in money
     and ``is_alert`` tells whether the account is already on the alert list.
 
-    Fixed windows keep the work a pair of group-bys keyed by ``(acct,
-    window)``: inflows are first reduced per sender (a shuffle that spreads a
-    hub's window over its senders), outflows are counted per window and
-    credited to the window before as well. A sliding window would need each
-    account's legs sorted in one task. Both sides end hash-partitioned by
-    ``(acct, window_start)``, so their join adds no shuffle.
+    Inflows are credited to each window that holds them and reduced per sender
+    first, a shuffle that spreads a hub's window over its senders. Outflows are
+    summed per day before they meet the windows, so no account's legs are ever
+    sorted or gathered in one task.
     """
     width = config.burst_days
     legs = to_legs(txn).where(c("day").isNotNull())
-    window = (F.floor(c("day") / F.lit(width)) * F.lit(width)).cast("int")
 
     per_sender = (legs.where(~c("is_send"))
-                  .groupBy("acct", window.alias("window_start"), "peer")
+                  .withColumn("window_start", F.explode(F.sequence(c("day") - (width - 1), c("day"))))
+                  .groupBy("acct", "window_start", "peer")
                   .agg(F.count(F.lit(1)).alias("n"), F.count("amt").alias("n_amt"),
-                       F.sum("amt").alias("amt")))
+                       F.sum("amt").alias("amt"), F.min("day").alias("day")))
     inflow = (per_sender.groupBy("acct", "window_start")
               .agg(F.count("peer").alias("senders"),
                    F.sum("n").alias("in_count"),
                    F.sum("n_amt").alias("_in_n_amt"),
-                   fill_zero(F.sum("amt"), "double").alias("in_amt"))
+                   fill_zero(F.sum("amt"), "double").alias("in_amt"),
+                   F.min("day").alias("_first_day"))
               .where((c("senders") >= config.burst_min_senders) & (c("in_amt") > 0)))
 
-    outflow = (legs.where(c("is_send"))
-               .select("acct", F.explode(F.array(window, window - F.lit(width)))
-                       .alias("window_start"), "amt")
-               .groupBy("acct", "window_start")
-               .agg(F.count(F.lit(1)).alias("out_count"),
-                    fill_zero(F.sum("amt"), "double").alias("out_amt"),
-                    F.avg("amt").alias("_out_mean")))
+    outflow = (legs.where(c("is_send")).groupBy("acct", "day")
+               .agg(F.count(F.lit(1)).alias("n"), F.count("amt").alias("n_amt"), F.sum("amt").alias("amt"))
+               .withColumn("window_start", F.explode(F.sequence(c("day") - (2 * width - 1), c("day")))))
+    passed = (inflow.join(outflow, ["acct", "window_start"]).where(c("day") >= c("_first_day"))
+              .groupBy(*inflow.columns)
+              .agg(F.sum("n").alias("out_count"), fill_zero(F.sum("amt"), "double").alias("out_amt"),
+                   F.try_divide(F.sum("amt"), F.sum("n_amt")).alias("_out_mean")))
+    bursts = passed.where((c("out_count") <= config.burst_max_outflows)
+                          & (c("out_amt") >= F.lit(config.burst_pass_share) * c("in_amt"))
+                          & (c("_out_mean") > c("in_amt") / c("_in_n_amt")))
 
     flagged = alert_set(alerts).withColumn("is_alert", F.lit(True))
-    bursts = (inflow.join(outflow, ["acct", "window_start"])
-              .where((c("out_count") <= config.burst_max_outflows)
-                     & (c("out_amt") >= F.lit(config.burst_pass_share) * c("in_amt"))
-                     & (c("_out_mean") > c("in_amt") / c("_in_n_amt"))))
     return (bursts.join(flagged, "acct", "left")
             .select("acct", "window_start", "senders", "in_count", "in_amt", "out_count",
                     "out_amt", ratio(c("out_amt"), c("in_amt")).alias("pass_through"),

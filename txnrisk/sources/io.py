@@ -31,6 +31,9 @@ TRANSFER_COLUMNS = (
 TABLE_NAMES = ("transfers", "alert_accounts", "target_accounts",
                "pred_current", "pred_previous")
 
+# Spark reads a quoted empty field as null too, unless it stands for some other text.
+_QUOTED_EMPTY = "\x00"
+
 
 def _format_of(path: str, fmt: str | None) -> str:
     if fmt:
@@ -41,15 +44,18 @@ def _format_of(path: str, fmt: str | None) -> str:
 def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read a Parquet or header-CSV table without touching its columns.
 
-    A CSV path may name one file or a folder of part files; only empty
-    fields are null.
+    A CSV path may name one file or a folder of part files; empty fields are
+    null, unless they are quoted.
     """
     fmt = _format_of(path, fmt)
     if fmt == "csv":
-        return (spark.read.option("header", "true")
+        rows = (spark.read.option("header", "true")
                 .option("inferSchema", "false")
                 .option("mode", "PERMISSIVE")
+                .option("emptyValue", _QUOTED_EMPTY)
                 .csv(path))
+        return rows.select(*[F.replace(F.col(f"`{name}`"), F.lit(_QUOTED_EMPTY), F.lit("")).alias(name)
+                             for name in rows.columns])
     return spark.read.format(fmt).load(path)
 
 
@@ -61,10 +67,13 @@ def typed_columns(df: DataFrame, columns) -> list[Column]:
         raise ValueError(f"input lacks required columns {missing}; has {sorted(present)}")
     out = []
     for name, sql_type in columns:
-        col = F.col(name).try_cast(sql_type)
+        col = F.col(name).try_cast("double" if sql_type == "int" else sql_type)
         if sql_type == "double":
             # A NaN amount is treated as missing, like an empty field.
             col = F.when(~F.isnan(col), col)
+        if sql_type == "int":
+            # A column with gaps is often written with decimals: 1.0 is 1, and 1.5 no integer.
+            col = F.when(col == F.floor(col), col.try_cast("int"))
         out.append(col.alias(name))
     return out
 
@@ -105,7 +114,8 @@ def load_predictions(spark: SparkSession, path: str, fmt: str | None = None) ->
 def write_predictions(pred: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``acct,label`` CSV text with a header, replacing earlier output.
 
-    Labels are written as integers and a null label as an empty field. The
+    Labels are written as integers and a null label as an empty field. Ids keep
+    their white space, and an empty id is quoted to tell it from a null. The
     output is a folder of part files written in parallel; ``single_file``
     funnels the rows through one task and is meant for small hand-offs only.
     """
@@ -115,7 +125,8 @@ def write_predictions(pred: DataFrame, path: str, single_file: bool = False) ->
     (out.write.mode("overwrite")
         .option("header", "true")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
