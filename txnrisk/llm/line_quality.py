@@ -109,9 +109,8 @@ class LineField:
         return np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
 
 
-def fit_field(data: np.ndarray, starts: np.ndarray, good: np.ndarray) -> LineField:
+def fit_field(features: np.ndarray, first: np.ndarray, good: np.ndarray) -> LineField:
     """Fit the field to texts whose lines all carry the label of their text."""
-    features, _, first = line_features(data, starts)
     label = np.repeat(good.astype(float), np.diff(first))
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
     inputs = np.hstack([(features - mean) / scale, np.ones((len(features), 1))])
@@ -143,8 +142,13 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_RO
     if not sample.num_rows:
         width = 3 * (len(KINDS) + 3)
         return LineField(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)))
+    features, counts = [], [np.zeros(1, np.int64)]
+    for part in steps(sample.to_batches(), "text"):
+        found, _, first = line_features(*utf8(part.column("text")))
+        features.append(found)
+        counts.append(np.diff(first))
     good = sample.column("quality").to_numpy() == 1
-    return fit_field(*utf8(sample.column("text").combine_chunks()), good)
+    return fit_field(np.concatenate(features), np.cumsum(np.concatenate(counts)), good)
 
 
 def quality_score(field: LineField, text: str = "text") -> Column:

@@ -24,9 +24,10 @@ from txnrisk.llm.common import read_table, steps
 
 MARK = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
-NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 WORDS = re.compile(" +[^ ]*|[^ ]+").findall
-CACHED_WORDS = 300_000
+CACHED_WORDS, BATCH_WORDS = 200_000, 5000
+THREADS = 2  # of each Python worker; every one needs memory of its own
 # Texts beside the model's own pieces on which both libraries must agree.
 PROBES = ["", " ", "  two  spaces ", "line\nbreak\ttab", "\u65e5\u672c \U0001f389", "<s> a </s>", "e\u0301 \u00e9"]
 
@@ -66,7 +67,7 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 
     chain = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
     if rules.remove_extra_whitespaces:
-        chain += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
+        chain += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     chain += [normalizers.Prepend(MARK)] if rules.add_dummy_prefix else []
     tokenizer.normalizer = normalizers.Sequence([*chain, normalizers.Replace(" ", MARK)])
     if words_stand_alone(proto):
@@ -86,12 +87,13 @@ def words_stand_alone(proto) -> bool:
 class Codec:
     """Encodes and decodes batches of texts with one model.
 
-    Where the model allows it, each distinct word is encoded, and decoded again
-    as a check, only once while it stays in the cache.
+    Where the model allows it, each distinct word is encoded, and its pieces put
+    together again as a check, only once while it stays in the cache.
     """
 
     def __init__(self, model: bytes, cached_words: int = CACHED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules = proto.normalizer_spec
         self.tokenizer, self.cached_words = build_tokenizer(model), cached_words
@@ -101,6 +103,8 @@ class Codec:
         self.words: dict[str, tuple[int, ...]] = {}
         self.lossy: set[str] = set()
         if self.by_word:
+            self.piece_bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
+                                else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
             self.word_tokenizer = build_tokenizer(model)
             self.word_tokenizer.normalizer = normalizers.Replace(" ", MARK)
         self._check_parity(SentencePieceProcessor(model_proto=model),
@@ -125,10 +129,12 @@ class Codec:
         if len(self.words) + len(new) > self.cached_words:
             self.words, self.lossy = {}, set()
             new = list(set(chain.from_iterable(split)))
-        ids = [e.ids for e in self.word_tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.words.update(zip(new, map(tuple, ids)))
-        self.lossy.update(word for word, back in zip(new, self.decode(ids))
-                          if self.prefix + back != word and back != word)
+        piece = self.piece_bytes.__getitem__
+        for at in range(0, len(new), BATCH_WORDS):
+            some = new[at:at + BATCH_WORDS]
+            ids = [tuple(e.ids) for e in self.word_tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.words.update(zip(some, ids))
+            self.lossy.update(word for word, own in zip(some, ids) if b"".join(map(piece, own)) != word.encode())
         found = [list(map(self.words.__getitem__, words)) for words in split]
         starts = np.append(0, np.cumsum([sum(map(len, x)) for x in found], dtype=np.int64))
         same = [self.lossy.isdisjoint(words) for words in split] if self.lossy else [True] * len(split)
