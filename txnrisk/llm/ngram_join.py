@@ -26,6 +26,7 @@ BLOCK_SIZE, ROW_SIZE = 1 << 20, 512
 SMALL_SET = 20
 KEYS, SAME_PART = 80, 0.2
 SKETCH = "doc_id long, n_shingles long, digest long, keys array<long>"
+LINKED = "doc_id long, root long, digest long, n_shingles long, near long, links array<long>"
 
 
 def ngram_sets(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +51,13 @@ def ngram_sets(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndar
     return owner[new], found[new]
 
 
+def set_digests(owner: np.ndarray, grams: np.ndarray, rows: int, size: int) -> np.ndarray:
+    """One number for the n-gram set of each text."""
+    digest = np.zeros(rows, np.uint64)
+    np.add.at(digest, owner, mix(grams ^ np.uint64(size)))
+    return digest.view(np.int64)
+
+
 def _size_classes(largest: int) -> np.ndarray:
     """Upper bounds of the set sizes that share a way of making keys."""
     bounds = [SMALL_SET]
@@ -114,14 +122,12 @@ def sketch_documents(documents: DataFrame, size: int = NGRAM_WORDS,
         for batch in steps(batches, "text"):
             rows = batch.num_rows
             owner, grams = ngram_sets(*utf8(batch.column("text")), size)
-            digest = np.zeros(rows, np.uint64)
-            np.add.at(digest, owner, mix(grams ^ np.uint64(size)))
             text, keys = candidate_keys(owner, grams, rows, percent)
             keys = keys[np.argsort(text, kind="stable")].view(np.int64)
             ends = np.append(0, np.cumsum(np.bincount(text, minlength=rows)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.bincount(owner, minlength=rows)),
-                 pa.array(digest.view(np.int64)),
+                 pa.array(set_digests(owner, grams, rows, size)),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))],
                 ["doc_id", "n_shingles", "digest", "keys"])
 
@@ -142,13 +148,17 @@ def overlaps(owner: np.ndarray, grams: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _linked(table: pa.Table, size: int, percent: int) -> pa.Table:
-    """Links that hold each group of similar documents of a block together."""
+    """The links of a block: for each linked text the smallest id they lead to, and the similar sets.
+
+    Two sets may meet in several blocks. ``links``, and ``near``, the number of
+    documents behind them, hold each pair in one of these only.
+    """
     table = table.combine_chunks()
-    ids = table.column("doc_id").to_numpy()
-    order = np.argsort(ids)
-    text = table.column("text").combine_chunks().take(pa.array(order))
-    ids, rows = ids[order], len(ids)
-    owner, grams = ngram_sets(*utf8(text), size)
+    table = table.take(pa.array(np.argsort(table.column("doc_id").to_numpy())))
+    ids, wanted, copies, late, side = (table.column(name).to_numpy() for name in (
+        "doc_id", "digest", "copies", "late", "side"))
+    rows = len(ids)
+    owner, grams = ngram_sets(*utf8(table.column("text").combine_chunks()), size)
     both = overlaps(owner, grams, rows)
     sizes = np.bincount(owner, minlength=rows)
     near = (both > 0) & ((100 + percent) * both >= percent * (sizes[:, None] + sizes))
@@ -156,17 +166,34 @@ def _linked(table: pa.Table, size: int, percent: int) -> pa.Table:
     root = np.arange(rows)
     while (lower := np.where(near, root, rows).min(axis=1, initial=rows)).tolist() != root.tolist():
         root = lower
-    moved = root != np.arange(rows)
-    return pa.table({"a": ids[moved], "b": ids[root[moved]]})
+
+    # Rows that share an id bring each other's texts along; each set counts once.
+    digest = set_digests(owner, grams, rows, size)
+    own = np.flatnonzero(digest == wanted)
+    counted = np.zeros(rows, bool)
+    counted[own[np.unique(digest[own], return_index=True)[1]]] = True
+    near &= counted[:, None] & counted & (late[:, None] | late) & ((side[:, None] != side) | (side == 0))
+    np.fill_diagonal(near, False)
+    left, right = np.nonzero(near)
+    ends = np.append(0, np.cumsum(np.bincount(left, minlength=rows)))
+    total = np.append(0, np.cumsum(copies[right]))[ends]
+    found = pa.table({
+        "doc_id": ids, "root": ids[root], "digest": digest, "n_shingles": sizes, "near": np.diff(total),
+        "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[right]))})
+    return found.filter(pa.array((root != np.arange(rows)) | (np.diff(ends) > 0)))
 
 
 def _blocks(members: DataFrame, percent: int, block_size: int) -> DataFrame:
-    """Deal ``doc_id, root, n_shingles`` into blocks, so that all similar pairs meet in one.
+    """Deal ``doc_id, root, n_shingles, digest, copies`` into blocks, so that all similar pairs meet in one.
 
     Groups of candidates that fit into a block stay whole, and share blocks. A
     larger group is split by set size, where each document also joins the next
     larger ones. What is still too large is cut by hash, and each two cuts form
     a block.
+
+    ``late`` and ``side`` single out one block of each pair: that of the larger
+    one's size, where ``late`` holds for either, and of just their cuts, where
+    ``side`` differs or is 0.
     """
     size = F.col("n_shingles") + ROW_SIZE
     counts = members.groupBy("root").agg(F.sum(size).alias("_size"))
@@ -174,34 +201,44 @@ def _blocks(members: DataFrame, percent: int, block_size: int) -> DataFrame:
     fits = F.col("_size") <= block_size
     total = members.where(fits).agg(F.sum(size)).first()[0] or 0
     bins = max(1, total * 2 // block_size)
-    small = members.where(fits).select("doc_id", F.concat_ws(
-        "/", F.lit("small"), F.pmod(F.xxhash64("root"), F.lit(bins))).alias("block"))
+    small = members.where(fits).select(
+        "doc_id", "digest", "copies", F.lit(True).alias("late"), F.lit(0).alias("side"), F.concat_ws(
+            "/", F.lit("small"), F.pmod(F.xxhash64("root"), F.lit(bins))).alias("block"))
 
     step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)))
-    large = members.where(~fits).select("doc_id", "root", "n_shingles", F.explode(F.array(step, step + 1)).alias("step"))
+    large = members.where(~fits).select("doc_id", "digest", "copies", "root", "n_shingles", step.alias("first_step"),
+                                        F.explode(F.array(step, step + 1)).alias("step"))
     cuts = large.groupBy("root", "step").agg(F.sum(size).alias("_size")).withColumn(
         "cuts", F.when(F.col("_size") <= block_size, 1).otherwise(F.ceil(F.col("_size") * 2 / block_size)))
     own = F.pmod(F.xxhash64("doc_id"), "cuts")
     large = (large.join(cuts, ["root", "step"])
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
-             .select("doc_id", F.concat_ws("/", "root", "step", F.least(own, "other"),
-                                           F.greatest(own, "other")).alias("block")))
+             .select("doc_id", "digest", "copies", (F.col("step") == F.col("first_step")).alias("late"),
+                     F.signum(own - F.col("other")).cast("int").alias("side"),
+                     F.concat_ws("/", "root", "step", F.least(own, "other"), F.greatest(own, "other")).alias("block")))
     return small.union(large)
 
 
 def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: int = MIN_PERCENT,
                       block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Group documents whose n-gram sets are similar: ``doc_id, n_shingles, component_id``.
+    """Link documents whose n-gram sets are similar, and group them.
+
+    Returns ``doc_id, n_shingles, component_id, n_links, copy_of, links``. Two
+    documents link when their overlap is at least ``percent`` of their union;
+    the component is the smallest id that links lead to, and ``n_links`` the
+    number of other documents that a document itself is similar to.
+
+    Equal sets are joined once, for all their documents: ``copy_of`` is the
+    smallest id with the same set, and only its row has ``links``, which name
+    every other similar set by its smallest id. They are null for the copies.
 
-    Two documents link when their overlap is at least ``percent`` of their
-    union; the component is the smallest id that links lead to. Equal sets are
-    joined once, for all their documents. Null, empty and blank texts have no
-    n-grams and stand alone. Rows with the same id are one document. ``percent``
-    is at least 70.
+    Null, empty and blank texts have no n-grams and stand alone. Rows with the
+    same id are one document. ``percent`` is at least 70.
     """
     sketches = written(sketch_documents(documents, size, percent), "sketches")
     sets = sketches.select("doc_id", "n_shingles", "digest").where("n_shingles > 0")
-    first = sets.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
+    first = sets.groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("first"), F.count_distinct(F.struct("doc_id")).alias("copies"))
 
     keys = sketches.select("doc_id", F.explode("keys").alias("key"))
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("_last"))
@@ -209,18 +246,26 @@ def similar_documents(documents: DataFrame, size: int = NGRAM_WORDS, percent: in
     candidates = connected_components(
         keys.join(shared, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
     members = written(first.join(candidates, F.col("first") == F.col("node"))
-                      .select(F.col("first").alias("doc_id"), "root", "n_shingles"), "members")
+                      .select(F.col("first").alias("doc_id"), "root", "n_shingles", "digest", "copies"), "members")
 
     blocks = _blocks(members, percent, block_size).join(
         documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    links = blocks.groupBy("block").applyInArrow(
-        lambda table: _linked(table, size, percent), "a long, b long")
-    roots = connected_components(links)
-    classes = first.join(roots, F.col("first") == F.col("node"), "left").select(
-        "digest", "n_shingles", F.coalesce("root", "first").alias("component_id"))
+    linked = written(blocks.groupBy("block").applyInArrow(
+        lambda table: _linked(table, size, percent), LINKED), "linked")
+    roots = connected_components(linked.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
+    near = linked.groupBy("digest", "n_shingles").agg(
+        F.sum("near").alias("near"), F.flatten(F.collect_list("links")).alias("links"))
+    classes = (first.join(roots, F.col("first") == F.col("node"), "left")
+               .join(near, ["digest", "n_shingles"], "left")
+               .select("digest", "n_shingles", "first", F.coalesce("root", "first").alias("component_id"),
+                       (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "links"))
+    alone = F.array().cast("array<long>")
+    copy_of = F.coalesce("first", "doc_id")
     return (sketches.select("doc_id", "n_shingles", "digest")
             .join(classes, ["digest", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), copy_of.alias("copy_of"),
+                    F.when(copy_of.eqNullSafe(F.col("doc_id")), F.coalesce("links", alone)).alias("links")))
 
 
 def keep_one_of_each(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -235,5 +280,5 @@ def keep_one_of_each(documents: DataFrame, size: int, percent: int) -> DataFrame
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of similar documents that each document belongs to."""
+    """The documents that each document is similar to, and the group they form."""
     return similar_documents(read_table(spark, data_dir, "documents"))
