@@ -8,6 +8,7 @@ import re
 
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from tokenizers import normalizers
 
 from txnrisk.llm.sentencepiece_tokens import (BPE, UNIGRAM, Codec, decode_tokens, encode_texts,
                                               model_bytes)
@@ -48,6 +49,16 @@ def test_ids_equal_the_library(model, kind):
         assert ids[starts[i]:starts[i + 1]].tolist() == library.encode(text), text
 
 
+def test_new_words_are_decoded_and_held_against_the_library(model):
+    codec = Codec(model)
+    right = codec.decode
+    codec.decode = lambda ids: [text.replace("q", "") for text in right(ids)]
+    assert codec.encode(["plain zebraq", "plain zebra"])[2].tolist() == [False, True]
+    codec.word_tokenizer.normalizer = normalizers.Sequence([codec.word_tokenizer.normalizer, normalizers.Lowercase()])
+    with pytest.raises(ValueError, match="XylophoneS"):
+        codec.encode(["a XylophoneS"])
+
+
 def test_round_trip_of_a_table(spark, model):
     rows = [(i, t, 1) for i, t in enumerate([*TEXTS, None, "a▁b", "a"])]
     df = spark.createDataFrame(rows, "doc_id int, text string, lossless int")

@@ -24,7 +24,7 @@ from txnrisk.llm.common import read_table, steps
 
 MARK = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
-NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
+NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
 WORDS = re.compile(" +[^ ]*|[^ ]+").findall
 CACHED_WORDS, BATCH_WORDS = 200_000, 5000
 THREADS = 2  # of each Python worker; every one needs memory of its own
@@ -87,8 +87,8 @@ def words_stand_alone(proto) -> bool:
 class Codec:
     """Encodes and decodes batches of texts with one model.
 
-    Where the model allows it, each distinct word is encoded, and its pieces put
-    together again as a check, only once while it stays in the cache.
+    Where the model allows it, each distinct word is encoded, held against the
+    sentencepiece library and decoded again only once while it stays in the cache.
     """
 
     def __init__(self, model: bytes, cached_words: int = CACHED_WORDS):
@@ -103,17 +103,15 @@ class Codec:
         self.words: dict[str, tuple[int, ...]] = {}
         self.lossy: set[str] = set()
         if self.by_word:
-            self.piece_bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
-                                else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
             self.word_tokenizer = build_tokenizer(model)
             self.word_tokenizer.normalizer = normalizers.Replace(" ", MARK)
-        self._check_parity(SentencePieceProcessor(model_proto=model),
-                           [p.piece.replace(MARK, " ") for p in proto.pieces] + PROBES)
+        self.library = SentencePieceProcessor(model_proto=model)
+        self._check_parity([p.piece.replace(MARK, " ") for p in proto.pieces] + PROBES)
 
-    def _check_parity(self, library: SentencePieceProcessor, texts: list[str]) -> None:
+    def _check_parity(self, texts: list[str]) -> None:
         """Fail unless both libraries give the same ids for every piece and the probes."""
         starts, ids, _ = self.encode(texts)
-        for i, expected in enumerate(library.encode(texts)):
+        for i, expected in enumerate(self.library.encode(texts)):
             if ids[starts[i]:starts[i + 1]].tolist() != expected:
                 raise ValueError(f"this model is encoded differently by sentencepiece: {texts[i]!r}")
 
@@ -129,12 +127,15 @@ class Codec:
         if len(self.words) + len(new) > self.cached_words:
             self.words, self.lossy = {}, set()
             new = list(set(chain.from_iterable(split)))
-        piece = self.piece_bytes.__getitem__
         for at in range(0, len(new), BATCH_WORDS):
             some = new[at:at + BATCH_WORDS]
-            ids = [tuple(e.ids) for e in self.word_tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            self.words.update(zip(some, ids))
-            self.lossy.update(word for word, own in zip(some, ids) if b"".join(map(piece, own)) != word.encode())
+            ids = [e.ids for e in self.word_tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            bare = [word[len(self.prefix):] for word in some]
+            for i, expected in enumerate(self.library.encode(bare)):
+                if ids[i] != expected and bare[i]:  # the library has no ids for a space that is all prefix
+                    raise ValueError(f"this model is encoded differently by sentencepiece: {some[i]!r}")
+            self.words.update(zip(some, map(tuple, ids)))
+            self.lossy.update(word for word, own, back in zip(some, bare, self.decode(ids)) if own != back)
         found = [list(map(self.words.__getitem__, words)) for words in split]
         starts = np.append(0, np.cumsum([sum(map(len, x)) for x in found], dtype=np.int64))
         same = [self.lossy.isdisjoint(words) for words in split] if self.lossy else [True] * len(split)
