@@ -27,6 +27,9 @@ class ForestParams:
     max_bins: int = 32
     max_memory_mb: int = 1024
     cache_node_ids: bool = True
+    # Tasks that hold the training rows. Bootstrap samples follow the
+    # partitioning, so a fixed number gives the same forest on any cluster.
+    partitions: int = 16
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,12 @@ class RiskConfig:
     burst_pass_share: float = 0.8
     # Held-out evaluation: one bucket of this many, chosen by a hash of the id.
     holdout_buckets: int = 5
+    # Unflagged accounts that a model learns from, about; more are thinned out
+    # by a hash of their id. Flagged ones all stay.
+    training_negatives: int = 1_000_000
+    # Past days on which accounts are looked at, and how many days later a flag counts.
+    snapshot_days: tuple = (30, 60, 90)
+    warning_days: int = 30
     forest: ForestParams = field(default_factory=ForestParams)
 
 

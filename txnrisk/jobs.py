@@ -20,7 +20,7 @@ from txnrisk.operators import aggregates as agg
 from txnrisk.operators import compare, dataset, derived, model
 from txnrisk.operators.graph import alert_peers, first_hop_accounts as _first_hop, peer_kinds
 from txnrisk.operators.legs import date_bounds, to_legs
-from txnrisk.plans import patterns, reports
+from txnrisk.plans import patterns, reports, snapshots
 from txnrisk.plans.detect import fit_detector, holdout_accuracy as _holdout_accuracy
 from txnrisk.plans.detect import refresh_comparison
 from txnrisk.plans.features import account_features as _account_features
@@ -411,6 +411,31 @@ def refresh_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_comparison(new, _tables(spark, data_dir).pred_previous())
 
 
+def _snapshots(spark, data_dir, path: str | None = None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return snapshots.write_snapshots(t.transfers(), t.alert_days(), t.targets(),
+                                     path or new_work_dir(spark, "snapshots"))
+
+
+def early_warning_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write what was known of each account on past days, with all model inputs, and sum it up.
+
+    ``path`` names a new folder for the table; without it one is made under
+    the session's checkpoint folder.
+    """
+    return snapshots.early_warning_summary(_snapshots(spark, data_dir, path))
+
+
+def backtest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and false alarms at each probability cut, for flags raised after training."""
+    return snapshots.backtest_threshold(_snapshots(spark, data_dir))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well four kinds of model rank accounts that were flagged later."""
+    return snapshots.compare_models(_snapshots(spark, data_dir))
+
+
 # --- prediction runs -------------------------------------------------------
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

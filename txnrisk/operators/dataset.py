@@ -56,6 +56,21 @@ def scoring_set(features: DataFrame, targets: DataFrame) -> DataFrame:
     return features.join(targets.select("acct"), "acct", "left_semi").drop("acct_type")
 
 
+def thin_negatives(labelled: DataFrame, most_rows: int = DEFAULT_CONFIG.training_negatives) -> DataFrame:
+    """Keep every positive, and about ``most_rows`` negatives if there are more.
+
+    Which ones stay depends on a hash of the account id alone. Balanced class
+    weights, taken afterwards, make up for the rows left out, so that the cost
+    of a fit stops growing with the number of accounts.
+    """
+    slots = 1 << 30
+    share = labelled.agg((F.lit(float(most_rows)) / F.greatest(F.count_if(F.col("label") == 0), F.lit(1)))
+                         .alias("_share"))
+    place = F.pmod(F.xxhash64("acct"), F.lit(slots))
+    return (labelled.crossJoin(F.broadcast(share))
+            .where((F.col("label") != 0) | (place < F.col("_share") * slots)).drop("_share"))
+
+
 def class_weights(labelled: DataFrame) -> DataFrame:
     """Add ``weight`` = n / (2 x rows of the same label), so each class weighs n / 2.
 

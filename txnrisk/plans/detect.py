@@ -42,7 +42,8 @@ def prepare_training(features: DataFrame, alerts: DataFrame, targets: DataFrame,
                      config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Labelled, class-weighted training rows from a feature table."""
     train = dataset.training_set(features, targets, config)
-    return dataset.class_weights(dataset.label_accounts(train, alerts))
+    labelled = dataset.label_accounts(train, alerts)
+    return dataset.class_weights(dataset.thin_negatives(labelled, config.training_negatives))
 
 
 def fit_detector(txn: DataFrame, alerts: DataFrame, targets: DataFrame, *,

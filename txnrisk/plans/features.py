@@ -71,14 +71,18 @@ def model_inputs(with_alerts: bool = True) -> list[str]:
 
 
 def account_features(txn: DataFrame, alerts: DataFrame | None = None, *,
-                     quantile_method: str = "exact",
+                     quantile_method: str = "exact", last_day: int | None = None,
                      config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per (account, type code): 87 columns with alerts, 66 without.
 
     The alert list seeds the graph features (direct and one-hop exposure).
+    ``last_day`` ends the days that recent and late activity refer to; without
+    it that is the last day of any transfer.
     """
     legs = to_legs(txn)
     bounds = date_bounds(txn)
+    if last_day is not None:
+        bounds = bounds.withColumn("hi", F.lit(last_day))
     families = list(BASE_FAMILIES)
     values = distinct_values(legs, ["peers", "channels", "currencies"])
     kinds = None

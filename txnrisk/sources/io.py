@@ -90,6 +90,17 @@ def load_alerts(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     return raw.select(*typed_columns(raw, (("acct", "string"),)))
 
 
+def load_alert_days(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """``(acct, flag_day)``: each flagged account once, with the first day it was flagged.
+
+    Rows without an account or a day are left out.
+    """
+    raw = read_raw(spark, path, fmt)
+    return (raw.select(*typed_columns(raw, (("acct", "string"), ("event_date", "int"))))
+            .where("acct IS NOT NULL AND event_date IS NOT NULL")
+            .groupBy("acct").agg(F.min("event_date").alias("flag_day")))
+
+
 def load_targets(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Accounts that need a label, one row per input row (repeats kept)."""
     raw = read_raw(spark, path, fmt)
@@ -163,6 +174,9 @@ class TableSet:
     def alerts(self) -> DataFrame:
         return self._load(load_alerts, "alert_accounts")
 
+    def alert_days(self) -> DataFrame:
+        return self._load(load_alert_days, "alert_accounts")
+
     def targets(self) -> DataFrame:
         return self._load(load_targets, "target_accounts")
 
