@@ -20,7 +20,7 @@ from txnrisk.operators import aggregates as agg
 from txnrisk.operators import compare, dataset, derived, model
 from txnrisk.operators.graph import alert_peers, first_hop_accounts as _first_hop, peer_kinds
 from txnrisk.operators.legs import date_bounds, to_legs
-from txnrisk.plans import patterns, reports, snapshots
+from txnrisk.plans import money_flow, patterns, reports, snapshots
 from txnrisk.plans.detect import fit_detector, holdout_accuracy as _holdout_accuracy
 from txnrisk.plans.detect import refresh_comparison
 from txnrisk.plans.features import account_features as _account_features
@@ -511,6 +511,18 @@ def target_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.target_exposure_report(t.transfers(), t.alerts(), t.targets())
 
 
+def trace_flagged_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that money from flagged ones reached through quick successive transfers."""
+    t = _tables(spark, data_dir)
+    return money_flow.trace_flagged_money(t.transfers(), t.alerts())
+
+
+def spread_alert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A graded risk score for every account, spread from the flagged ones."""
+    t = _tables(spark, data_dir)
+    return money_flow.spread_alert_risk(t.transfers(), t.alerts())
+
+
 # --- streaming -------------------------------------------------------------
 
 def streaming_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
