@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG
 from txnrisk.operators import dataset, model
 from txnrisk.operators.legs import to_legs
-from txnrisk.plans.detect import fit_detector, held_out, holdout_accuracy
+from txnrisk.plans.detect import fit_detector, held_out, holdout_accuracy, save_model, score_from_saved_model
 from txnrisk.sources.io import TableSet
 
 SMALL = replace(DEFAULT_CONFIG, forest=replace(DEFAULT_CONFIG.forest, num_trees=20))
@@ -104,3 +104,18 @@ def test_holdout_split_counts_match_a_recount(spark, data_root):
     assert 0 <= got.true_positives <= min(got.predicted_positives, got.eval_positives)
     if got.eval_positives:
         assert got.recall == pytest.approx(got.true_positives / got.eval_positives)
+
+
+def test_saved_model_scores_as_before(run, spark, tmp_path):
+    t, r = run
+    save_model(r.model, f"{tmp_path}/forest")
+    found = score_from_saved_model(f"{tmp_path}/forest", r.features, t.targets())
+    assert found.columns == ["acct", "probability", "label"]
+    assert found.count() == r.predictions.count()
+    live = {(x.acct, x.probability) for x in model.score_accounts(r.model, r.score_rows).collect()}
+    stored = {(x.acct, x.probability) for x in found.where("probability is not null").collect()}
+    assert live == stored
+    assert sorted(x.acct for x in found.collect()) == sorted(x.acct for x in r.predictions.collect())
+    assert all(x.label == (None if x.probability is None else int(x.probability >= 0.3)) for x in found.collect())
+    with pytest.raises(Exception, match="exists"):
+        save_model(r.model, f"{tmp_path}/forest")

@@ -10,10 +10,11 @@ import tempfile
 
 import pytest
 
+from txnrisk import jobs
 from txnrisk.operators import compare
 from txnrisk.plans.features import account_features
 from txnrisk.sources.io import (
-    load_predictions, load_transfers, read_written_predictions, write_predictions,
+    TableSet, load_predictions, load_transfers, read_written_predictions, write_predictions,
 )
 
 NEW_RUN = "acct,label\na,1.0\nb,0.0\nc,1.0\nd,0.0\ne,\nf,1.0\n"
@@ -126,3 +127,16 @@ def test_whole_numbers_with_decimals_in_csv(spark, tmp_path):
     found = load_transfers(spark, f"{tmp_path}/transfers.csv").collect()
     assert [r.txn_date for r in found] == [3, 3, None, None, None]
     assert {(r.from_acct_type, r.to_acct_type) for r in found} == {(1, 2)}
+
+
+def test_clean_transfers_are_written_by_day(spark, data_root, tmp_path):
+    source = f"{data_root}/odd"
+    rows = jobs.clean_transfers(spark, source, f"{tmp_path}/clean")
+    assert rows.agg({"copies": "sum"}).first()[0] == TableSet(spark, source).transfers().count()
+    usable = spark.read.parquet(f"{tmp_path}/clean/transfers")
+    quarantine = spark.read.parquet(f"{tmp_path}/clean/quarantine")
+    assert usable.where("to_acct is null or txn_amt is null").count() == 0
+    assert {r.reason for r in quarantine.collect()} == {"no receiver", "no amount"}
+    assert usable.count() + quarantine.count() == rows.count()
+    days = {r.txn_date for r in usable.select("txn_date").distinct().collect()}
+    assert {f.name for f in (tmp_path / "clean/transfers").glob("txn_date=*")} == {f"txn_date={d}" for d in days}

@@ -22,10 +22,11 @@ from txnrisk.operators.graph import alert_peers, first_hop_accounts as _first_ho
 from txnrisk.operators.legs import date_bounds, to_legs
 from txnrisk.plans import money_flow, patterns, reports, snapshots
 from txnrisk.plans.detect import fit_detector, holdout_accuracy as _holdout_accuracy
-from txnrisk.plans.detect import refresh_comparison
+from txnrisk.plans.detect import refresh_comparison, save_model
+from txnrisk.plans.detect import score_from_saved_model as _score_from_saved_model
 from txnrisk.plans.features import account_features as _account_features
-from txnrisk.session import new_work_dir
-from txnrisk.sources.io import TableSet, read_written_predictions, write_predictions
+from txnrisk.session import new_work_dir, reliable_checkpoint
+from txnrisk.sources.io import TableSet, read_written_predictions, write_clean_transfers, write_predictions
 from txnrisk.streaming import totals as streaming
 
 c = F.col
@@ -68,6 +69,20 @@ def write_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written_predictions(spark, out)
 
 
+def clean_transfers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write each transfer once, by day, with unusable ones set aside, and return both.
+
+    The tables go to new folders ``transfers`` and ``quarantine`` under ``path``;
+    without it one is made under the session's checkpoint folder.
+    """
+    path = path or new_work_dir(spark, "clean_transfers")
+    rows = _tables(spark, data_dir).clean_transfers()
+    write_clean_transfers(rows, f"{path}/transfers", f"{path}/quarantine")
+    kept = spark.read.schema(rows.drop("reason").schema).parquet(f"{path}/transfers")
+    return (kept.withColumn("reason", F.lit(None).cast("string")).select(rows.columns)
+            .union(spark.read.schema(rows.schema).parquet(f"{path}/quarantine")))
+
+
 # --- per-account aggregates ------------------------------------------------
 
 def amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,6 +413,23 @@ def detect_accounts(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_written_predictions(spark, out)
 
 
+def score_from_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                           out: str | None = None) -> DataFrame:
+    """Train and save the model, then label the target list with what is read back.
+
+    The model goes to the new folder ``model_path``, and ``acct,label`` CSV to
+    ``out``; without them folders are made under the session's checkpoint
+    folder. To label further lists without training, call
+    ``txnrisk.plans.detect.score_from_saved_model`` with that folder.
+    """
+    model_path = model_path or f"{new_work_dir(spark, 'model')}/forest"
+    run = _fit(spark, data_dir)
+    save_model(run.model, model_path)
+    scored = reliable_checkpoint(_score_from_saved_model(model_path, run.features, _tables(spark, data_dir).targets()))
+    write_predictions(scored, out or new_work_dir(spark, "score_from_saved_model"))
+    return scored
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall on a held-back fifth of accounts whose alert status
     neither seeds the features nor labels the training rows."""

@@ -73,6 +73,25 @@ def detect_accounts(txn: DataFrame, alerts: DataFrame, targets: DataFrame, *,
                         config=config).predictions
 
 
+def save_model(fitted: PipelineModel, path: str) -> None:
+    """Store a fitted model in a new folder; an existing one is an error, never replaced."""
+    fitted.save(path)
+
+
+def score_from_saved_model(path: str, features: DataFrame, targets: DataFrame,
+                           config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Label a target list with the model stored at ``path``; nothing is trained.
+
+    ``features`` is the table of :func:`~txnrisk.plans.features.account_features`
+    over the transfers at hand. One row of ``acct, probability, label`` per
+    target row and type code of its account, or one with nulls if it has no
+    transfers.
+    """
+    stored = PipelineModel.load(path)
+    scores = model.score_accounts(stored, dataset.scoring_set(features, targets))
+    return targets.select("acct").join(model.apply_threshold(scores, config.threshold), "acct", "left")
+
+
 def refresh_comparison(new: DataFrame, old: DataFrame) -> DataFrame:
     """Pairs and agreement between a fresh run and an earlier prediction file."""
     return comparison_counts(new, old).select(

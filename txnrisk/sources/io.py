@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.config import DEFAULT_CONFIG
+
 # Column name -> Spark SQL type of the transfer log, in output order.
 TRANSFER_COLUMNS = (
     ("from_acct", "string"),
@@ -90,6 +92,34 @@ def load_alerts(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     return raw.select(*typed_columns(raw, (("acct", "string"),)))
 
 
+def clean_transfers(spark: SparkSession, path: str, fmt: str | None = None,
+                    home_currency: str = DEFAULT_CONFIG.home_currency) -> DataFrame:
+    """The transfer log with each transfer once, and why it cannot be used, if so.
+
+    Repeated deliveries, equal in all columns, become one row with their number
+    as ``copies``. The home currency is spelled one way, and a NaN amount is
+    null. ``reason`` is ``no receiver``, ``no amount`` or null.
+    """
+    raw = read_raw(spark, path, fmt)
+    columns = (*TRANSFER_COLUMNS[:7], ("txn_time", "string"), *TRANSFER_COLUMNS[7:])
+    currency = F.col("currency_type")
+    rows = raw.select(*typed_columns(raw, columns)).withColumn(
+        "currency_type", F.when(F.upper(currency) == home_currency, home_currency).otherwise(currency))
+    reason = F.when(F.col("to_acct").isNull(), "no receiver").when(F.col("txn_amt").isNull(), "no amount")
+    return (rows.groupBy(*[name for name, _ in columns]).agg(F.count("*").alias("copies"))
+            .withColumn("reason", reason))
+
+
+def write_clean_transfers(rows: DataFrame, path: str, quarantine: str) -> None:
+    """Write usable transfers by day to a new table at ``path``, the others to ``quarantine``.
+
+    Rows are brought together by day, and days too large for one file are split.
+    """
+    (rows.where("reason IS NULL").drop("reason").hint("rebalance", "txn_date")
+     .write.partitionBy("txn_date").parquet(path))
+    rows.where("reason IS NOT NULL").write.parquet(quarantine)
+
+
 def load_alert_days(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """``(acct, flag_day)``: each flagged account once, with the first day it was flagged.
 
@@ -168,6 +198,9 @@ class TableSet:
         path, fmt = self.path(name)
         return loader(self.spark, path, fmt)
 
+    def clean_transfers(self) -> DataFrame:
+        return self._load(clean_transfers, "transfers")
+
     def transfers(self) -> DataFrame:
         return self._load(load_transfers, "transfers")
 
