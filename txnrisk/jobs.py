@@ -21,6 +21,7 @@ from txnrisk.operators import compare, dataset, derived, model
 from txnrisk.operators.graph import alert_peers, first_hop_accounts as _first_hop, peer_kinds
 from txnrisk.operators.legs import date_bounds, to_legs
 from txnrisk.plans import money_flow, patterns, reports, snapshots
+from txnrisk.plans.feature_store import FeatureStore
 from txnrisk.plans.detect import fit_detector, holdout_accuracy as _holdout_accuracy
 from txnrisk.plans.detect import refresh_comparison, save_model
 from txnrisk.plans.detect import score_from_saved_model as _score_from_saved_model
@@ -443,6 +444,27 @@ def refresh_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_comparison(new, _tables(spark, data_dir).pred_previous())
 
 
+def update_account_features(spark: SparkSession, data_dir: str, path: str | None = None,
+                            deliveries: tuple = (60, 90)) -> DataFrame:
+    """Take in the transfers in deliveries, by day, and give features as of the last one.
+
+    A delivery ends with each day in ``deliveries``, the last one with the
+    data. ``path`` names the feature store to bring up to date; what it has
+    taken in before is skipped. Without it a new one is made under the
+    session's checkpoint folder.
+    """
+    t = _tables(spark, data_dir)
+    store = FeatureStore(spark, path or new_work_dir(spark, "features"))
+    txn, day = t.transfers(), c("txn_date")
+    for first, last in zip([None, *deliveries], [*deliveries, None]):
+        part = txn if first is None else txn.where(day > first)
+        store.add(part if last is None else part.where(day <= last))
+    return store.features(t.alerts()).select(
+        "acct", "acct_type", "send_count", "recv_count", "median_send_amt", "median_recv_amt", "unique_to_accts",
+        "unique_from_accts", "recent_send_count", "recent_recv_amt", "early_recv_count", "late_send_count",
+        "alert_recv_amt", "indirect_alert_send_count")
+
+
 def _snapshots(spark, data_dir, path: str | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
     return snapshots.write_snapshots(t.transfers(), t.alert_days(), t.targets(),

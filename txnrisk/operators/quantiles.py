@@ -41,6 +41,11 @@ def amount_counts(legs: DataFrame) -> DataFrame:
 
 
 def ranked_amounts(legs: DataFrame) -> DataFrame:
+    """:func:`rank_counts` of the amounts of transfers."""
+    return rank_counts(amount_counts(legs))
+
+
+def rank_counts(amounts: DataFrame) -> DataFrame:
     """``(acct, is_send, amt, cnt, part, first, n)``: where each amount stands in its group.
 
     ``first`` is the rank, from 0, of the first of ``cnt`` equal amounts, ``n``
@@ -48,7 +53,7 @@ def ranked_amounts(legs: DataFrame) -> DataFrame:
     partition they were sorted in, so no task gets a whole hub.
     """
     counts = reliable_checkpoint(
-        amount_counts(legs).repartitionByRange(*_KEY, "amt").withColumn("part", F.spark_partition_id()))
+        amounts.repartitionByRange(*_KEY, "amt").withColumn("part", F.spark_partition_id()))
     group = Window.partitionBy(*_KEY)
     parts = (counts.groupBy(*_KEY, "part").agg(F.sum("cnt").alias("_rows"))
              .select(*_KEY, "part", F.sum("_rows").over(group).alias("n"),
@@ -61,7 +66,12 @@ def ranked_amounts(legs: DataFrame) -> DataFrame:
 
 def exact_quartiles_by_side(legs: DataFrame, ps=(0.25, 0.5, 0.75)) -> DataFrame:
     """``(acct, is_send, qs)`` with ``qs`` the exact p-quantiles, in the order of ``ps``."""
-    ranked = ranked_amounts(legs)
+    return quartiles_of_counts(amount_counts(legs), ps)
+
+
+def quartiles_of_counts(amounts: DataFrame, ps=(0.25, 0.5, 0.75)) -> DataFrame:
+    """The same from ``(acct, is_send, amt, cnt)``, one row per amount of an account's side."""
+    ranked = rank_counts(amounts)
     at = [F.lit(float(p)) * (F.col("n") - 1) for p in ps]
 
     def amount_at(rank: Column) -> Column:
@@ -85,18 +95,26 @@ def side_quartiles(legs: DataFrame, method: str = "exact",
                    config: RiskConfig = DEFAULT_CONFIG, *, accuracy: int = 10_000) -> DataFrame:
     """One row per account with a non-null amount: ``{q}_{side}_amt`` for each quartile."""
     ps = tuple(config.quantiles)
-    names = _names(ps)
     if method == "approx":
         aggs = [F.percentile_approx(F.when(F.col("is_send") == (d == "send"), F.col("amt")),
                                     list(ps), accuracy).alias(f"_q_{d}") for d in SIDES]
         per_acct = legs.where(F.col("amt").isNotNull()).groupBy("acct").agg(*aggs)
     elif method == "exact":
-        by_side = exact_quartiles_by_side(legs, ps)
-        per_acct = by_side.groupBy("acct").agg(
-            *[F.max(F.when(F.col("is_send") == (d == "send"), F.col("qs"))).alias(f"_q_{d}")
-              for d in SIDES])
+        return quartile_columns(exact_quartiles_by_side(legs, ps), ps)
     else:
         raise ValueError(f"unknown quantile method {method!r}")
+    return _named(per_acct, ps)
+
+
+def quartile_columns(by_side: DataFrame, ps=(0.25, 0.5, 0.75)) -> DataFrame:
+    """One row per account, with a column for each quartile and side."""
+    return _named(by_side.groupBy("acct").agg(
+        *[F.max(F.when(F.col("is_send") == (d == "send"), F.col("qs"))).alias(f"_q_{d}")
+          for d in SIDES]), ps)
+
+
+def _named(per_acct: DataFrame, ps) -> DataFrame:
+    names = _names(ps)
     cols = [F.col("acct")]
     for d in SIDES:
         cols += [F.col(f"_q_{d}")[i].alias(f"{name}_{d}_amt") for i, name in enumerate(names)]

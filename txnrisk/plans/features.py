@@ -92,13 +92,17 @@ def account_features(txn: DataFrame, alerts: DataFrame | None = None, *,
     base = account_aggregates(legs, families, bounds=bounds, kinds=kinds, values=values,
                               quantile_method=quantile_method, with_type_codes=True,
                               config=config)
-    table = base.select("*", F.inline("_codes")).drop("_codes")
+    return with_derived(base.select("*", F.inline("_codes")).drop("_codes"), alerts is not None)
+
+
+def with_derived(table: DataFrame, with_alerts: bool) -> DataFrame:
+    """The whole feature table from its per-account aggregates: ratios added, columns in order."""
     table = derived.flow_ratios(table)
     table = derived.flow_totals(table)
     table = derived.counterparty_concentration(table)
     table = derived.activity_trend(table)
     table = derived.amount_spread(table)
-    if alerts is not None:
+    if with_alerts:
         table = derived.alert_ratios(table)
         table = derived.alert_intensity(table)
-    return table.select(*feature_columns(alerts is not None))
+    return table.select(*feature_columns(with_alerts))
