@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk import jobs
 from txnrisk.operators.graph import alert_peers
 from txnrisk.operators.aggregates import account_aggregates
 from txnrisk.operators.legs import to_legs
@@ -99,3 +100,22 @@ def test_failed_batch_is_replayed_without_double_counting(spark, source, data_ro
                 .select("acct", "alert_send_count", "alert_recv_count", "alert_send_amt",
                         "alert_recv_amt"))
     assert _rows(table.read(spark)) == _rows(expected)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_job_takes_in_only_new_files(spark, source, tmp_path, fmt):
+    staged, inbox = tmp_path / "staged", tmp_path / f"transfers.{fmt}"
+    staged.mkdir()
+    inbox.mkdir()
+    for i, path in enumerate(_slices(source, str(staged), 3)):
+        if fmt == "csv":
+            pq.read_table(path).to_pandas().to_csv(inbox / f"part-{i}.csv", index=False)
+        else:
+            os.link(path, inbox / f"part-{i}.parquet")
+        totals = jobs.streaming_account_totals(spark, str(tmp_path), str(tmp_path / "out"))
+    assert _rows(totals) == _rows(_expected_totals(spark, source))
+    assert _rows(jobs.streaming_account_totals(spark, str(tmp_path), str(tmp_path / "out"))) == _rows(totals)
+    batches = spark.read.parquet(str(tmp_path / "out/table")).select("batch_id").distinct().count()
+    assert batches == 3
+    merges = spark.read.parquet(str(tmp_path / "out/table-merges"))
+    assert merges.count() == 3 and "batch_id" not in totals.columns

@@ -579,24 +579,30 @@ def spread_alert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming -------------------------------------------------------------
 
-def streaming_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the transfers into per-account totals upserted by account."""
-    t = _tables(spark, data_dir)
-    path, fmt = t.path("transfers")
-    work = new_work_dir(spark, "streaming_account_totals")
-    table = streaming.UpsertTable(f"{work}/table", streaming.ACCOUNT_TOTALS_SCHEMA)
-    updates = streaming.account_totals_updates(streaming.read_transfer_stream(spark, path, fmt))
-    streaming.run_to_completion(updates, table, f"{work}/checkpoint")
+def _stream_into(spark, data_dir, path, schema, updates_of) -> DataFrame:
+    """Stream new transfer files into the table at ``path``, going on where an earlier call stopped."""
+    source, fmt = _tables(spark, data_dir).path("transfers")
+    table = streaming.UpsertTable(f"{path}/table", schema)
+    streaming.run_to_completion(updates_of(streaming.read_transfer_stream(spark, source, fmt)), table,
+                                f"{path}/checkpoint")
+    table.merge_batches(spark)
     return table.read(spark)
 
 
-def streaming_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the transfers into per-account alert exposure upserted by account."""
-    t = _tables(spark, data_dir)
-    path, fmt = t.path("transfers")
-    work = new_work_dir(spark, "streaming_alert_exposure")
-    table = streaming.UpsertTable(f"{work}/table", streaming.ALERT_EXPOSURE_SCHEMA)
-    updates = streaming.alert_exposure_updates(
-        streaming.read_transfer_stream(spark, path, fmt), t.alerts())
-    streaming.run_to_completion(updates, table, f"{work}/checkpoint")
-    return table.read(spark)
+def streaming_account_totals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stream the transfers into per-account totals upserted by account.
+
+    ``path`` names the folder that holds the table and the stream's progress. A
+    later call with the same folder takes in only files that are new. Without it
+    a new folder is made under the session's checkpoint folder.
+    """
+    return _stream_into(spark, data_dir, path or new_work_dir(spark, "streaming_account_totals"),
+                        streaming.ACCOUNT_TOTALS_SCHEMA, streaming.account_totals_updates)
+
+
+def streaming_alert_exposure(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stream the transfers into per-account alert exposure upserted by account; ``path`` as above."""
+    alerts = _tables(spark, data_dir).alerts()
+    return _stream_into(spark, data_dir, path or new_work_dir(spark, "streaming_alert_exposure"),
+                        streaming.ALERT_EXPOSURE_SCHEMA,
+                        lambda transfers: streaming.alert_exposure_updates(transfers, alerts))

@@ -50,15 +50,21 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFram
     null, unless they are quoted.
     """
     fmt = _format_of(path, fmt)
-    if fmt == "csv":
-        rows = (spark.read.option("header", "true")
-                .option("inferSchema", "false")
-                .option("mode", "PERMISSIVE")
-                .option("emptyValue", _QUOTED_EMPTY)
-                .csv(path))
-        return rows.select(*[F.replace(F.col(f"`{name}`"), F.lit(_QUOTED_EMPTY), F.lit("")).alias(name)
-                             for name in rows.columns])
-    return spark.read.format(fmt).load(path)
+    rows = spark.read.format(fmt).options(**read_options(fmt)).load(path)
+    return with_empty_text(rows) if fmt == "csv" else rows
+
+
+def read_options(fmt: str) -> dict[str, str]:
+    """Reader options of a file format, for files at rest and for streams of them."""
+    if fmt != "csv":
+        return {}
+    return {"header": "true", "inferSchema": "false", "mode": "PERMISSIVE", "emptyValue": _QUOTED_EMPTY}
+
+
+def with_empty_text(rows: DataFrame) -> DataFrame:
+    """CSV rows with quoted empty fields as empty text."""
+    return rows.select(*[F.replace(F.col(f"`{name}`"), F.lit(_QUOTED_EMPTY), F.lit("")).alias(name)
+                         for name in rows.columns])
 
 
 def typed_columns(df: DataFrame, columns) -> list[Column]:

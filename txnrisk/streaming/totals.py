@@ -11,11 +11,15 @@ the sink writes each micro-batch into its own ``batch_id=<n>`` partition,
 replacing any partial output of an earlier attempt of the same batch. A
 restart replays at most the last uncommitted batch and rewrites the same
 partition, so no row is lost or counted twice. Readers take the newest row of
-each account (merge on read).
+each account (merge on read). Merging the batches now and then keeps reads from
+growing with the age of the stream.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +29,7 @@ from pyspark.sql.types import (
 
 from txnrisk.operators.graph import ALERT, alert_peers, flag_peers
 from txnrisk.operators.legs import to_legs
-from txnrisk.sources.io import TRANSFER_COLUMNS, typed_columns
+from txnrisk.sources.io import TRANSFER_COLUMNS, read_options, typed_columns, with_empty_text
 
 c = F.col
 
@@ -53,10 +57,9 @@ def read_transfer_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     ``path`` is normally a folder that new files land in; a single file is
     streamed by watching its folder for that file name only.
     """
-    schema = spark.read.format(fmt).load(path).schema
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
-    if fmt == "csv":
-        reader = reader.option("header", "true")
+    options = read_options(fmt)
+    schema = spark.read.format(fmt).options(**options).load(path).schema
+    reader = spark.readStream.format(fmt).schema(schema).options(**options).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if _is_file(spark, path):
@@ -64,6 +67,8 @@ def read_transfer_stream(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = reader.option("pathGlobFilter", name)
         path = folder
     raw = reader.load(path)
+    if fmt == "csv":
+        raw = with_empty_text(raw)
     return raw.select(*typed_columns(raw, TRANSFER_COLUMNS))
 
 
@@ -96,7 +101,11 @@ def alert_exposure_updates(transfers: DataFrame, alerts: DataFrame) -> DataFrame
 
 
 class UpsertTable:
-    """A table upserted by account, one partition per micro-batch."""
+    """A table upserted by account, one partition per micro-batch.
+
+    Merged batches lie beside it, in ``<path>-merged``. Nothing is deleted:
+    batches up to the last merge are just not read any more.
+    """
 
     def __init__(self, path: str, schema: StructType):
         self.path = path.rstrip("/")
@@ -107,10 +116,35 @@ class UpsertTable:
         (batch.select(*[c(f.name).cast(f.dataType) for f in self.schema.fields])
          .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
 
+    def _batches(self, spark: SparkSession) -> DataFrame:
+        schema = StructType(list(self.schema.fields) + [StructField("batch_id", LongType())])
+        return spark.read.schema(schema).parquet(self.path)
+
+    def _last_merge(self, spark: SparkSession) -> tuple[int, str | None]:
+        """The last batch of the newest merge, and where the merged rows are."""
+        try:
+            merges = spark.read.schema("batch_id long, folder string").parquet(f"{self.path}-merges")
+            return tuple(merges.orderBy(F.desc("batch_id")).first() or (-1, None))
+        except AnalysisException:  # nothing has been merged yet
+            return -1, None
+
+    def merge_batches(self, spark: SparkSession) -> None:
+        """Write the current table once, so that reads start from there. No stream may be running."""
+        last = self._batches(spark).agg(F.max("batch_id")).first()[0]
+        if last is None or last <= self._last_merge(spark)[0]:
+            return
+        folder = f"{self.path}-merged/{uuid.uuid4().hex}"
+        self.read(spark).write.parquet(folder)
+        done = spark.createDataFrame([(last, folder)], "batch_id long, folder string")
+        done.coalesce(1).write.mode("append").parquet(f"{self.path}-merges")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Current table: the newest row of each account."""
-        schema = StructType(list(self.schema.fields) + [StructField("batch_id", LongType())])
-        rows = spark.read.schema(schema).parquet(self.path)
+        upto, folder = self._last_merge(spark)
+        rows = self._batches(spark).where(c("batch_id") > upto)
+        if folder:
+            merged = spark.read.schema(self.schema).parquet(folder)
+            rows = rows.unionByName(merged.withColumn("batch_id", F.lit(upto)))
         value = F.struct(*[c(f.name) for f in self.schema.fields if f.name != "acct"])
         latest = rows.groupBy("acct").agg(F.max_by(value, c("batch_id")).alias("_v"))
         return latest.select("acct", "_v.*")
