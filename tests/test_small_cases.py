@@ -18,7 +18,7 @@ from txnrisk.operators.legs import date_bounds, to_legs
 from txnrisk.operators.model import SingleClassError, train_forest
 from txnrisk.plans.detect import prepare_training
 from txnrisk.plans.features import account_features, model_inputs
-from txnrisk.sources.io import TRANSFER_COLUMNS
+from txnrisk.sources.io import TRANSFER_COLUMNS, TableSet
 
 SCHEMA = ", ".join(f"{n} {t}" for n, t in TRANSFER_COLUMNS)
 ROWS = [
@@ -182,3 +182,13 @@ def test_equal_amounts_in_several_partitions_have_no_skew(spark):
     table = spark.createDataFrame(rows, "acct string, amt double").repartition(7)
     found = table.groupBy("acct").agg(unbiased_skew(F.col("amt")).alias("skew")).collect()
     assert {r["skew"] for r in found} == {0.0}
+
+
+def test_feature_plan_aggregates_without_objects(spark, data_root):
+    """Object aggregation falls back to sorting once a task holds more than a few accounts."""
+    t = TableSet(spark, f"{data_root}/sf0.001")
+    df = account_features(t.transfers(), t.alerts())
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan
+    day = t.transfers().where("txn_date > 3")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(txn_date,3)" in day

@@ -66,7 +66,7 @@ BOUND_FAMILIES = frozenset({"recent", "halves"})
 PEER_FAMILIES = frozenset({"alert", "indirect", "alert_peers"})
 
 # Value kinds in the distinct-value table.
-_PEER, _CHANNEL, _CURRENCY = 0, 1, 2
+_PEER, _CHANNEL, _CURRENCY, _TYPE = 0, 1, 2, 3
 
 
 def _amount(d: str) -> Column:
@@ -138,7 +138,8 @@ def _algebraic(family: str, cfg: RiskConfig) -> dict[str, Column]:
 def distinct_values(legs: DataFrame, families: Iterable[str]) -> DataFrame:
     """Distinct ``(acct, is_send, kind, value)`` rows for the distinct families.
 
-    ``kind`` is 0 for peers, 1 for channels and 2 for currencies.
+    ``kind`` is 0 for peers, 1 for channels, 2 for currencies and 3 for the
+    account's own type codes (family ``types``), where null is a code too.
     """
     families = set(families)
     items = []
@@ -148,11 +149,19 @@ def distinct_values(legs: DataFrame, families: Iterable[str]) -> DataFrame:
         items.append(F.struct(F.lit(_CHANNEL).alias("kind"), F.col("channel").alias("value")))
     if "currencies" in families:
         items.append(F.struct(F.lit(_CURRENCY).alias("kind"), F.col("currency").alias("value")))
+    if "types" in families:
+        items.append(F.struct(F.lit(_TYPE).alias("kind"), F.col("acct_type").cast("string").alias("value")))
     return (legs.select("acct", "is_send", F.inline(F.array(*items)))
-            .where(F.col("value").isNotNull())
+            .where(F.col("value").isNotNull() | (F.col("kind") == _TYPE))
             .distinct())
 
 
+def type_codes(values: DataFrame) -> DataFrame:
+    """Distinct ``(acct, acct_type)`` pairs from a distinct-value table."""
+    return (values.where(F.col("kind") == _TYPE)
+            .select("acct", F.col("value").cast("int").alias("acct_type")).distinct())
+
+
 def peer_edges(values: DataFrame) -> DataFrame:
     """Distinct ``(acct, peer)`` pairs from a distinct-value table."""
     return (values.where(F.col("kind") == _PEER)
@@ -191,14 +200,9 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
                        kinds: DataFrame | None = None,
                        values: DataFrame | None = None,
                        quantile_method: str = "exact",
-                       with_type_codes: bool = False,
                        config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per account with a leg and the columns of the requested families.
 
-    With ``with_type_codes`` the same aggregation also keeps ``_codes``, the
-    set of the account's type codes (see ``dataset.account_types``), so the
-    type needs no scan of its own.
-
     ``bounds`` (one row ``lo, hi``) is needed by ``recent`` and ``halves``;
     ``kinds`` (``peer, peer_kind``) by ``alert``, ``indirect`` and
     ``alert_peers``. ``values`` may pass a distinct-value table already built
@@ -222,8 +226,6 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
         work = with_bounds(work, bounds)
 
     exprs: dict[str, Column] = {"_legs": F.count(F.lit(1))}
-    if with_type_codes:
-        exprs["_codes"] = F.collect_set(F.struct(F.col("acct_type").cast("int").alias("acct_type")))
     for fam in families:
         if fam not in DISTINCT_FAMILIES and fam != "quantiles":
             exprs.update(_algebraic(fam, config))
@@ -239,7 +241,7 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
         table = table.join(quantile_ops.side_quartiles(legs, quantile_method, config),
                            "acct", "left")
 
-    columns = [F.col("acct")] + ([F.col("_codes")] if with_type_codes else [])
+    columns = [F.col("acct")]
     for fam in families:
         columns += [fill_zero(F.col(name), t).alias(name) for name, t in FAMILY_COLUMNS[fam]]
     return table.select(*columns)

@@ -18,13 +18,9 @@ from txnrisk.operators.graph import alert_set
 def account_types(legs: DataFrame) -> DataFrame:
     """Distinct ``(acct, acct_type)`` pairs seen at either end of a transfer.
 
-    Grouped by account alone (a set of the few type codes per account, a null
-    code kept as a value of its own), so the result is hash-partitioned like
-    every per-account table and joins them without another shuffle.
+    A null code is a value of its own.
     """
-    code = F.struct(F.col("acct_type").cast("int").alias("acct_type"))
-    return (legs.groupBy("acct").agg(F.collect_set(code).alias("_codes"))
-            .select("acct", F.inline("_codes")))
+    return legs.select("acct", F.col("acct_type").cast("int")).distinct()
 
 
 def attach_account_type(features: DataFrame, types: DataFrame) -> DataFrame:

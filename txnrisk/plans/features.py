@@ -11,8 +11,8 @@ Plan shape (the number of shuffles does not grow with the number of features):
    otherwise shuffles, splitting hub partitions (adaptive skew handling).
 5. One ``groupBy('acct')`` computes all algebraic features; distinct counts
    and quartiles join in on the same partitioning.
-6. Zero fill, then one row per type code of the account (the code set is
-   collected in the same aggregation), then the derived ratios.
+6. Zero fill, then one row per type code of the account (from the same
+   triples), then the derived ratios.
 
 Column order follows ``FEATURE_COLUMNS``; without an alert list the 21 alert
 columns are absent (66 columns instead of 87).
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators import derived
-from txnrisk.operators.aggregates import account_aggregates, distinct_values, peer_edges
+from txnrisk.operators.aggregates import account_aggregates, distinct_values, peer_edges, type_codes
 from txnrisk.operators.graph import peer_kinds
 from txnrisk.operators.legs import date_bounds, to_legs
 
@@ -84,15 +84,14 @@ def account_features(txn: DataFrame, alerts: DataFrame | None = None, *,
     if last_day is not None:
         bounds = bounds.withColumn("hi", F.lit(last_day))
     families = list(BASE_FAMILIES)
-    values = distinct_values(legs, ["peers", "channels", "currencies"])
+    values = distinct_values(legs, ["peers", "channels", "currencies", "types"])
     kinds = None
     if alerts is not None:
         families += ALERT_FAMILIES
         kinds = peer_kinds(peer_edges(values), alerts)
     base = account_aggregates(legs, families, bounds=bounds, kinds=kinds, values=values,
-                              quantile_method=quantile_method, with_type_codes=True,
-                              config=config)
-    return with_derived(base.select("*", F.inline("_codes")).drop("_codes"), alerts is not None)
+                              quantile_method=quantile_method, config=config)
+    return with_derived(base.join(type_codes(values), "acct"), alerts is not None)
 
 
 def with_derived(table: DataFrame, with_alerts: bool) -> DataFrame:

@@ -68,13 +68,20 @@ def with_empty_text(rows: DataFrame) -> DataFrame:
 
 
 def typed_columns(df: DataFrame, columns) -> list[Column]:
-    """Select ``(name, type)`` columns by name, cast with null for unreadable values."""
-    present = set(df.columns)
+    """Select ``(name, type)`` columns by name, cast with null for unreadable values.
+
+    A column that has its type already is taken as it is, so that filters on it
+    reach the files.
+    """
+    present = {f.name: f.dataType.simpleString() for f in df.schema}
     missing = [name for name, _ in columns if name not in present]
     if missing:
         raise ValueError(f"input lacks required columns {missing}; has {sorted(present)}")
     out = []
     for name, sql_type in columns:
+        if present[name] == sql_type != "double":
+            out.append(F.col(name))
+            continue
         col = F.col(name).try_cast("double" if sql_type == "int" else sql_type)
         if sql_type == "double":
             # A NaN amount is treated as missing, like an empty field.
