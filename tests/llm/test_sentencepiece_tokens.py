@@ -54,7 +54,7 @@ def test_new_words_are_decoded_and_held_against_the_library(model):
     right = codec.decode
     codec.decode = lambda ids: [text.replace("q", "") for text in right(ids)]
     assert codec.encode(["plain zebraq", "plain zebra"])[2].tolist() == [False, True]
-    codec.word_tokenizer.normalizer = normalizers.Sequence([codec.word_tokenizer.normalizer, normalizers.Lowercase()])
+    codec.tokenizer.normalizer = normalizers.Sequence([codec.tokenizer.normalizer, normalizers.Lowercase()])
     with pytest.raises(ValueError, match="XylophoneS"):
         codec.encode(["a XylophoneS"])
 

@@ -16,17 +16,19 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from txnrisk.llm.common import read_table, steps
+from txnrisk.llm.common import read_table, steps, utf8
 
 MARK = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
-WORDS = re.compile(" +[^ ]*|[^ ]+").findall
-CACHED_WORDS, BATCH_WORDS = 200_000, 5000
+PLAIN = re.compile(f" [^ {MARK}]+").fullmatch  # a word after one space, whose ids show where it starts
+CACHED_WORDS = 200_000
+JOINED_WORDS, BATCH_TEXTS = 100, 50  # new words in one text, and such texts encoded at once
 THREADS = 2  # of each Python worker; every one needs memory of its own
 # Texts beside the model's own pieces on which both libraries must agree.
 PROBES = ["", " ", "  two  spaces ", "line\nbreak\ttab", "\u65e5\u672c \U0001f389", "<s> a </s>", "e\u0301 \u00e9"]
@@ -98,14 +100,14 @@ class Codec:
         rules = proto.normalizer_spec
         self.tokenizer, self.cached_words = build_tokenizer(model), cached_words
         self.prefix = " " if rules.add_dummy_prefix else ""
-        self.by_word = not (rules.precompiled_charsmap or rules.remove_extra_whitespaces) \
-            and words_stand_alone(proto)
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.lossy: set[str] = set()
-        if self.by_word:
-            self.word_tokenizer = build_tokenizer(model)
-            self.word_tokenizer.normalizer = normalizers.Replace(" ", MARK)
+        self.space = self.tokenizer.token_to_id(MARK)
+        self.by_word = self.space is not None and words_stand_alone(proto) \
+            and not (rules.precompiled_charsmap or rules.remove_extra_whitespaces)
+        self.opening = np.array([p.piece.startswith(MARK) for p in proto.pieces])
         self.library = SentencePieceProcessor(model_proto=model)
+        self.words: dict[str, int] = {}  # numbers of the cached words, in order
+        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
+        self.lossy, self.uses = np.empty(0, bool), np.empty(0, np.int64)
         self._check_parity([p.piece.replace(MARK, " ") for p in proto.pieces] + PROBES)
 
     def _check_parity(self, texts: list[str]) -> None:
@@ -115,32 +117,87 @@ class Codec:
             if ids[starts[i]:starts[i + 1]].tolist() != expected:
                 raise ValueError(f"this model is encoded differently by sentencepiece: {texts[i]!r}")
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each text's ids start, all ids, and whether they decode to the text again."""
         if not self.by_word:
+            texts = texts if isinstance(texts, list) else texts.to_pylist()
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             same = [a == b for a, b in zip(self.decode(found), texts)]
             starts = np.append(0, np.cumsum([len(x) for x in found], dtype=np.int64))
             return starts, np.fromiter(chain.from_iterable(found), np.int32), np.array(same, bool)
-        split = [WORDS(self.prefix + text) if text else [] for text in texts]
-        new = list(set(chain.from_iterable(split)) - self.words.keys())
+        words, first = self._split(pa.array(texts, pa.large_string()))
+        distinct = words.dictionary_encode()
+        numbers = self._numbers(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        size = np.diff(self.starts)[numbers]
+        ends = np.append(0, np.cumsum(size))
+        ids = self.ids[np.repeat(self.starts[numbers] - ends[:-1], size) + np.arange(ends[-1])]
+        lost = np.append(0, np.cumsum(self.lossy[numbers]))
+        return ends[first], ids, np.diff(lost[first]) == 0
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, each with the spaces before it, and where every text's words start."""
+        longer = pa.compute.binary_join_element_wise(pa.scalar(self.prefix, texts.type), texts, pa.scalar("", texts.type))
+        data, starts = utf8(pa.compute.if_else(pa.compute.equal(texts, ""), texts, longer))
+        begins = np.append(data == ord(" "), True)
+        begins[1:] &= data != ord(" ")
+        begins[starts] = True
+        places = np.flatnonzero(begins)
+        return (pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data)),
+                np.searchsorted(places, starts))
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """Places of distinct words in the cache; new ones are encoded first."""
+        new = [word for word in words if word not in self.words]
         if len(self.words) + len(new) > self.cached_words:
-            self.words, self.lossy = {}, set()
-            new = list(set(chain.from_iterable(split)))
-        for at in range(0, len(new), BATCH_WORDS):
-            some = new[at:at + BATCH_WORDS]
-            ids = [e.ids for e in self.word_tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            bare = [word[len(self.prefix):] for word in some]
-            for i, expected in enumerate(self.library.encode(bare)):
-                if ids[i] != expected and bare[i]:  # the library has no ids for a space that is all prefix
-                    raise ValueError(f"this model is encoded differently by sentencepiece: {some[i]!r}")
-            self.words.update(zip(some, map(tuple, ids)))
-            self.lossy.update(word for word, own, back in zip(some, bare, self.decode(ids)) if own != back)
-        found = [list(map(self.words.__getitem__, words)) for words in split]
-        starts = np.append(0, np.cumsum([sum(map(len, x)) for x in found], dtype=np.int64))
-        same = [self.lossy.isdisjoint(words) for words in split] if self.lossy else [True] * len(split)
-        flat = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32, starts[-1])
-        return starts, flat, np.array(same, bool)
+            self._forget_rare()
+            new = [word for word in words if word not in self.words]
+        plain = [word for word in new if PLAIN(word)]
+        groups = [plain[at:at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
+        groups += [[word] for word in new if not PLAIN(word)]
+        for at in range(0, len(groups), BATCH_TEXTS):
+            self._learn(groups[at:at + BATCH_TEXTS])
+        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        self.uses[numbers] += 1
+        return numbers
+
+    def _forget_rare(self) -> None:
+        """Keep the words that came up in several batches, or none if they fill half of the cache."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = kept[:0] if 2 * len(kept) > self.cached_words else kept
+        names = list(self.words)
+        size = np.diff(self.starts)[kept]
+        starts = np.append(0, np.cumsum(size))
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts[:-1], size) + np.arange(starts[-1])]
+        self.words = {names[i]: n for n, i in enumerate(kept)}
+        self.starts, self.lossy, self.uses = starts, self.lossy[kept], np.zeros(len(kept), np.int64)
+
+    def _learn(self, groups: list[list[str]]) -> None:
+        """Add new words to the cache. Words of a group are handled as one text, since each has its own ids."""
+        texts = ["".join(words)[len(self.prefix):] for words in groups]
+        # A lone space is all prefix, for which the libraries have no ids, but stands between words.
+        found = [e.ids if text else [self.space] for text, e in
+                 zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))]
+        sizes, lossy = [], []
+        for words, text, ids, expected, back in zip(groups, texts, found, self.library.encode(texts), self.decode(found)):
+            if text and ids != expected:
+                raise ValueError(f"this model is encoded differently by sentencepiece: {text!r}")
+            opening = np.flatnonzero(self.opening[ids]) if len(words) > 1 else np.zeros(1, np.int64)
+            size = np.diff(np.append(opening, len(ids)))
+            sizes.append(size)
+            if back == text or len(words) == 1:
+                lossy.append(np.full(len(words), back != text))
+            else:
+                own = self.decode([x.tolist() for x in np.split(ids, opening[1:])])
+                lossy.append(np.array([a != word[len(self.prefix):] for a, word in zip(own, words)]))
+        size = np.concatenate(sizes)
+        names = list(chain.from_iterable(groups))
+        if len(size) != len(names):
+            raise ValueError("this model has ids that reach over the start of a word")
+        self.words.update(zip(names, range(len(self.words), len(self.words) + len(names))))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(size))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
+        self.lossy = np.append(self.lossy, np.concatenate(lossy))
+        self.uses = np.append(self.uses, np.zeros(len(names), np.int64))
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The texts behind lists of ids."""
@@ -171,7 +228,7 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in steps(batches, text):
-            starts, ids, same = codec.encode(batch.column(text).fill_null("").to_pylist())
+            starts, ids, same = codec.encode(batch.column(text).fill_null(""))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids)),
                  pa.array(same)], [*batch.schema.names, "token_ids", "lossless"])
