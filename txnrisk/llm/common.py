@@ -47,7 +47,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def steps(batches: Iterator[pa.RecordBatch], column: str,
           limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches between rows so that ``column`` holds about ``limit`` bytes in each."""
+    """Cut record batches between rows so that ``column`` holds about ``limit`` bytes in each.
+
+    Memory that Arrow keeps for later batches is given back after the last one,
+    since workers live on between tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -56,6 +60,7 @@ def steps(batches: Iterator[pa.RecordBatch], column: str,
         cuts = np.flatnonzero(np.diff(step)) + 1
         for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(low, high - low)
+    pa.default_memory_pool().release_unused()
 
 
 def ascii_lower() -> np.ndarray:

@@ -10,11 +10,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -91,9 +89,10 @@ class Codec:
 
     Where the model allows it, each distinct word is encoded, held against the
     sentencepiece library and decoded again only once while it stays in the cache.
+    With ``checked``, so is every piece of the model at the start.
     """
 
-    def __init__(self, model: bytes, cached_words: int = CACHED_WORDS):
+    def __init__(self, model: bytes, cached_words: int = CACHED_WORDS, checked: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -108,7 +107,8 @@ class Codec:
         self.words: dict[str, int] = {}  # numbers of the cached words, in order
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
         self.lossy, self.uses = np.empty(0, bool), np.empty(0, np.int64)
-        self._check_parity([p.piece.replace(MARK, " ") for p in proto.pieces] + PROBES)
+        if checked:
+            self._check_parity([p.piece.replace(MARK, " ") for p in proto.pieces] + PROBES)
 
     def _check_parity(self, texts: list[str]) -> None:
         """Fail unless both libraries give the same ids for every piece and the probes."""
@@ -204,11 +204,6 @@ class Codec:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
-@lru_cache(maxsize=1)
-def _codec(model: bytes) -> Codec:
-    return Codec(model)
-
-
 def model_bytes(path: str | None = None) -> bytes:
     """A model file's content; by default ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -220,13 +215,15 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
 
     Null and empty texts have no ids and are lossless. Columns of these names
     are replaced. The model, a few megabytes at most, travels with the tasks.
+    It is checked against the sentencepiece library before they start.
     """
+    Codec(model)
     kept = df.drop("token_ids", "lossless")
     schema = T.StructType([*kept.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
                            T.StructField("lossless", T.BooleanType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        codec = Codec(model, checked=False)
         for batch in steps(batches, text):
             starts, ids, same = codec.encode(batch.column(text).fill_null(""))
             yield pa.RecordBatch.from_arrays(
@@ -239,10 +236,12 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
 def decode_tokens(df: DataFrame, model: bytes, ids: str = "token_ids", text: str = "text") -> DataFrame:
     """Add the ``text`` behind each list of ids (null for null), replacing a column of that name."""
 
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        texts = _codec(model).decode([[] if x is None else x.tolist() for x in lists])
-        return pd.Series(texts, dtype=object).where(lists.notna().to_numpy(), None)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(model, checked=False)
+        for lists in batches:
+            texts = codec.decode([x or [] for x in lists.to_pylist()])
+            yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return df.withColumn(text, decode(ids))
 
