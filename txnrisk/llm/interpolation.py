@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from txnrisk.llm.common import mix, read_table, steps, text_of, utf8, written
 from txnrisk.llm.words import ngram_hashes, word_hashes
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 ORDERS = (1, 2)
 HELD_OUT, FOR_WEIGHTS, FOLDS = 0, 1, 10
@@ -83,11 +83,13 @@ def _count_in_shards(shards: DataFrame, bits: int) -> DataFrame:
     def request(table: pa.Table) -> pa.Table:
         tokens, before, owner = _tokens(table.column("text"))
         folds = table.column("fold").to_numpy()
-        weight = np.where(folds == HELD_OUT, 0, 1)[owner]
+        weight = (folds != HELD_OUT)[owner]
+        del owner
         out = []
         for order in ORDERS:
             keys, index = np.unique(_keys(tokens, before, order), return_inverse=True)
             counts = np.bincount(index, weight).astype(np.uint32)
+            del index
             cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
             for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
                 if high > low:
@@ -125,9 +127,8 @@ def _looked_up(texts: pa.Table, counts: pa.Table, column: str):
     """Tokens of a shard with the counts of each token, its pair, and the token before it."""
     tokens, before, owner = _tokens(texts.column("text"))
     found = []
-    counts = counts.sort_by([("grams", "ascending"), ("part", "ascending")])
     for order in ORDERS:
-        mine = counts.filter(pa.compute.equal(counts.column("grams"), order))
+        mine = counts.filter(pa.compute.equal(counts.column("grams"), order)).select(["part", column]).sort_by("part")
         values = np.concatenate([_unpack(x, np.int64) for x in mine.column(column).to_pylist()])
         keys = _keys(tokens, before, order)
         found.append(values[np.unique(keys, return_inverse=True)[1]])
