@@ -45,8 +45,8 @@ def example():
 
 def test_hits_equal_brute_force_in_one_or_many_passes(spark):
     items, texts = example()
-    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)],
-                                 "doc_id int, text string, spans string")
+    docs = spark.createDataFrame([(i, t, "old", "old") for i, t in enumerate(texts)],
+                                 "doc_id int, text string, spans string, n_hit string")
     benchmark = spark.createDataFrame([*items, (None, "the x")], "item_id int, text string")
     for block in (1 << 20, 100):
         rows = contamination_summary(find_contamination(docs, benchmark, block_bytes=block)).collect()

@@ -7,7 +7,6 @@ are mapped back to the original text.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -139,21 +138,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
 
 
 def contamination_summary(spans: DataFrame) -> DataFrame:
-    """Add hit words, distinct items and the verdict to documents with their spans."""
-
-    @F.udf("n_hit long, n_items long, items_sha256 string")
-    def summary(found):
-        hit, reached = 0, -1
-        for first, last in sorted((s.first, s.last) for s in found):
-            hit += max(0, last - max(first - 1, reached))
-            reached = max(reached, last)
-        items = sorted({item for s in found for item in s["items"]})
-        return hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest()
-
-    none = F.struct(F.lit(0).cast("long").alias("n_hit"), F.lit(0).cast("long").alias("n_items"),
-                    F.sha2(F.lit(""), 256).alias("items_sha256"))
-    return (spans.withColumn("_sum", F.when(F.size("spans") > 0, summary("spans")).otherwise(none))
-            .select("*", "_sum.*").drop("_sum")
+    """Add hit words, distinct items and the verdict to documents with their spans.
+
+    Columns called ``n_hit``, ``n_items``, ``items_sha256`` or ``contaminated`` are replaced.
+    """
+    long = lambda value: F.lit(value).cast("long")
+    places = F.sort_array(F.transform("spans", lambda s: F.struct(
+        s["first"].cast("long").alias("first"), s["last"].cast("long").alias("last"))))
+    hit = F.aggregate(places, F.struct(long(0).alias("words"), long(-1).alias("reached")), lambda sum_, s: F.struct(
+        (sum_["words"] + F.greatest(long(0), s["last"] - F.greatest(s["first"] - 1, sum_["reached"]))).alias("words"),
+        F.greatest(sum_["reached"], s["last"]).alias("reached")))
+    items = F.sort_array(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["items"]))))
+    return (spans.withColumns({"n_hit": hit["words"], "n_items": F.size(items).cast("long"),
+                               "items_sha256": F.sha2(F.array_join(items, ","), 256)})
             .withColumn("contaminated", (F.col("n_hit") > 0)
                         & (F.col("n_hit") * MAX_CLEAN_SHARE >= F.col("n_words"))))
 
