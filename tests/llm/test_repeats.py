@@ -64,4 +64,6 @@ def test_report_and_empty_table(spark, tmp_path):
         size, row = len((texts[i] or "").encode()), found[i]
         assert (row.n_bytes, row.n_removed, row.n_spans) == (size, size - len(kept), spans)
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
+        data, limits = (texts[i] or "").encode(), [0, *(x for r in row.removed for x in r), size]
+        assert b"".join(data[a:b] for a, b in zip(limits[::2], limits[1::2])) == kept and len(row.removed) == spans
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -36,6 +36,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
+    """Join ``rows`` with ``keys``, which also tell in ``_rows`` how many rows each of them has.
+
+    The rows of a frequent key stay where they are, so that none fills a task:
+    keys with a thousandth of all counted rows, a thousand at most, are
+    broadcast, and only the rest is shuffled. ``how`` is left_semi or inner.
+    Pass written tables, as each is read more than once.
+    """
+    total = keys.agg(F.sum("_rows")).first()[0] or 0
+    frequent = F.broadcast(keys.where(F.col("_rows") * 1000 >= total).drop("_rows"))
+    return rows.join(frequent, on, how).union(
+        rows.join(frequent, on, "left_anti").join(keys.drop("_rows"), on, how))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column end to end, and where each row starts (nulls are empty)."""
     column = column.fill_null("").cast(pa.large_string())

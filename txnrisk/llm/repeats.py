@@ -22,13 +22,15 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from txnrisk.llm.common import read_table, steps, text_of, utf8, written
+from txnrisk.llm.common import join_counted, read_table, steps, text_of, utf8, written
 from txnrisk.llm.words import StretchHash
 
 REPEAT_BYTES = 400
 GRAM = 16  # bytes whose hash ranks a place for a cut
 PASSES = 4  # suffixes of very short phrases that are still shared then count as repeated
 SEGMENT = 32  # neighbouring windows that are judged together first
+REMAINS = ("key long, n_removed long, n_spans long, removed array<struct<start:long,end:long>>, "
+           "kept binary, kept_text string")
 _PLACES = np.uint64((1 << 31) - 1)
 
 
@@ -82,17 +84,19 @@ def merge_suffixes(phrases: DataFrame, least: int, passes: int = PASSES) -> Data
     repeated = None
     for turn in range(passes):
         place = F.xxhash64("key", "number")
-        blocks = (suffixes.groupBy("block").agg(F.min(place).alias("_a"), F.max(place).alias("_b"))
-                  .where("_a < _b").select("block"))
-        suffixes = suffixes.join(blocks, "block", "left_semi")
+        blocks = written(suffixes.groupBy("block").agg(F.min(place).alias("_a"), F.max(place).alias("_b"),
+                                                       F.count("*").alias("_rows"))
+                         .where("_a < _b").select("block", "_rows"), "blocks")
+        suffixes = join_counted(suffixes, blocks, ["block"])
         suffixes = written(suffixes if turn else suffixes.distinct(), "suffixes")
         done = suffixes.where(F.col("shared") >= least).select("key", "number")
         repeated = repeated.union(done) if repeated else done
         longer = suffixes.select("key", (F.col("number") - 1).alias("number"),
                                  F.col("block").alias("_next"), F.col("shared").alias("_more"))
-        suffixes = (suffixes.where(F.col("shared") < least).join(longer, ["key", "number"])
-                    .select("key", "number", "phrase", "length", F.xxhash64("phrase", "_next").alias("block"),
-                            (F.col("length") + F.col("_more")).alias("shared")))
+        suffixes = written(
+            suffixes.where(F.col("shared") < least).join(longer, ["key", "number"])
+            .select("key", "number", "phrase", "length", F.xxhash64("phrase", "_next").alias("block"),
+                    (F.col("length") + F.col("_more")).alias("shared")), "longer")
         if suffixes.isEmpty():
             return repeated
     return repeated.union(suffixes.select("key", "number"))
@@ -165,14 +169,21 @@ def _cut_out(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         total = np.append(0, np.cumsum(gone))
         begins = gone & ~np.append(False, gone[:-1])
         begins[starts[:-1][starts[:-1] < len(data)]] |= gone[starts[:-1][starts[:-1] < len(data)]]
-        spans = np.append(0, np.cumsum(begins))
+        finishes = gone & ~np.append(gone[1:], False)[:len(gone)]
+        last = starts[1:][starts[1:] > starts[:-1]] - 1
+        finishes[last] |= gone[last]
+        spans = np.append(0, np.cumsum(begins))[starts]
+        owner = np.repeat(starts[:-1], np.diff(spans))
+        removed = pa.StructArray.from_arrays(
+            [pa.array(np.flatnonzero(begins) - owner), pa.array(np.flatnonzero(finishes) + 1 - owner)], ["start", "end"])
         left = np.append(0, np.cumsum(~gone))[starts]
         kept = data[~gone].tobytes()
         parts = [kept[a:b] for a, b in zip(left, left[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.array(np.diff(total[starts])), pa.array(np.diff(spans[starts])),
+            [batch.column("key"), pa.array(np.diff(total[starts])), pa.array(np.diff(spans)),
+             pa.ListArray.from_arrays(pa.array(spans, pa.int32()), removed),
              pa.array(parts, pa.binary()), pa.array([x.decode(errors="ignore") for x in parts], pa.string())],
-            ["key", "n_removed", "n_spans", "kept", "kept_text"])
+            ["key", "n_removed", "n_spans", "removed", "kept", "kept_text"])
 
 
 def _over_texts(texts: DataFrame, ranges: DataFrame, work, schema: str) -> DataFrame:
@@ -184,9 +195,10 @@ def _over_texts(texts: DataFrame, ranges: DataFrame, work, schema: str) -> DataF
 def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     """What is left of each text that holds a repeat.
 
-    Returns ``key, n_removed, n_spans, kept, kept_text``: the ``xxhash64`` of the
-    text, removed bytes and runs of them, the remaining UTF-8 bytes, and these as
-    text without characters that were cut in half.
+    Returns ``key, n_removed, n_spans, removed, kept, kept_text``: the ``xxhash64``
+    of the text, the numbers of removed bytes and of runs of them, where each run
+    starts and ends, the remaining UTF-8 bytes, and these as text without
+    characters that were cut in half.
     Every byte goes that lies in a string of ``size`` bytes which also starts
     at another place, in the same text or another row.
     """
@@ -195,30 +207,32 @@ def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     copied = (texts.select("key", F.octet_length("text").alias("_bytes")).groupBy("key")
               .agg(F.count("*").alias("_rows"), F.max("_bytes").alias("_bytes")).where("_rows > 1")
               .select("key", F.col("_bytes").cast("long").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
-                      F.lit(b"").alias("kept"), F.lit("").alias("kept_text")))
+                      F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("_bytes").cast("long").alias("end")))
+                      .alias("removed"), F.lit(b"").alias("kept"), F.lit("").alias("kept_text")))
 
     phrases = written(texts.mapInArrow(partial(_phrases, size=size),
                                        "key long, number int, phrase long, length int"), "phrases")
     # Two cuts that any repeat holds are at least so far apart.
     suffixes = merge_suffixes(phrases, size - 2 * _reach(size) + GRAM)
     near = suffixes.groupBy("key").agg(F.collect_set("number").alias("numbers"))
-    texts = written(texts.join(near, "key").dropDuplicates(["key"]), "texts")
+    texts = written(texts.dropDuplicates(["key"]).join(near, "key"), "texts")
 
     segments = written(texts.mapInArrow(partial(_segments, size=size),
                                         "key long, low int, high int, inner long, outer long"), "segments")
     # Equal segments repeat each other as a whole. Of segments that only have their inner part
     # in common, one of each kind is looked at window by window.
-    kinds = segments.groupBy("inner", "outer").agg(
-        F.count("*").alias("rows"), F.min(F.struct("key", "low", "high")).alias("first"))
-    alike = kinds.groupBy("inner").agg(F.count("*").alias("kinds"), F.sum("rows").alias("_rows"))
-    judged = written(kinds.join(alike.where("_rows > 1").drop("_rows"), "inner"), "judged")
-    whole = segments.join(judged.where("rows > 1"), ["inner", "outer"], "left_semi").select("key", "low", "high")
+    kinds = written(segments.groupBy("inner", "outer").agg(
+        F.count("*").alias("rows"), F.min(F.struct("key", "low", "high")).alias("first")), "kinds")
+    alike = written(kinds.groupBy("inner").agg(F.count("*").alias("_rows"), F.sum("rows").alias("_all"))
+                    .where("_all > 1").select("inner", "_rows", F.col("_rows").alias("kinds")), "alike")
+    judged = written(join_counted(kinds, alike, ["inner"], "inner"), "judged")
+    equal = judged.where("rows > 1").select("inner", "outer", F.col("rows").alias("_rows"))
+    whole = join_counted(segments, equal, ["inner", "outer"]).select("key", "low", "high")
     windows = written(_over_texts(texts, judged.where("kinds > 1").select("first.*"), partial(_windows, size=size),
                                   "key long, low int, window long"), "windows")
-    again = windows.groupBy("window").agg(F.count("*").alias("_rows")).where("_rows > 1").select("window")
-    single = windows.join(again, "window", "left_semi").select("key", "low", F.col("low").alias("high"))
-    found = _over_texts(texts, whole.union(single),
-                        partial(_cut_out, size=size), "key long, n_removed long, n_spans long, kept binary, kept_text string")
+    again = written(windows.groupBy("window").agg(F.count("*").alias("_rows")).where("_rows > 1"), "again")
+    single = join_counted(windows, again, ["window"]).select("key", "low", F.col("low").alias("high"))
+    found = _over_texts(texts, whole.union(single), partial(_cut_out, size=size), REMAINS)
     return found.join(copied, "key", "left_anti").union(copied)
 
 
@@ -234,12 +248,13 @@ def remove_repeats(documents: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated text, and a digest of the rest."""
+    """How much of every document is repeated text, at which bytes, and a digest of the rest."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", text_of("text").alias("text"))
-    found = find_repeats(documents).select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("_kept"))
+    found = find_repeats(documents).select("key", "n_removed", "n_spans", "removed", F.sha2("kept", 256).alias("_kept"))
     own = documents.select("doc_id", F.xxhash64("text").alias("key"),
                            F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("_all"))
     none = F.lit(0).cast("long")
     return own.join(found, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
-        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("_kept", "_all").alias("kept_sha256"))
+        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("_kept", "_all").alias("kept_sha256"),
+        F.coalesce("removed", F.array().cast("array<struct<start:long,end:long>>")).alias("removed"))
