@@ -60,3 +60,11 @@ def test_repeated_rows_and_no_rows(spark, tmp_path):
         spark, str(tmp_path / "repeated")).collect() if r.refers_to) == [(1, 2), (1, 2)]
     write_archive(df.limit(0), str(tmp_path / "none"))
     assert read_archive(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_rows_without_an_id_keep_their_payload(spark, tmp_path):
+    rows = [(None, "u", LONG), (None, None, "short"), (1, "u", LONG), (2, "u", LONG)]
+    write_archive(spark.createDataFrame(rows, "record_id long, url string, payload string"), str(tmp_path / "a"))
+    found = [(r.record_id, r.refers_to, r.payload) for r in read_archive(spark, str(tmp_path / "a")).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(None, None, LONG), (None, None, "short"), (1, 2, None), (2, None, LONG)], key=str)

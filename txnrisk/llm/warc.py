@@ -40,8 +40,10 @@ def write_archive(records: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BY
     """Write ``record_id, url, payload`` as WARC files in the new folder ``path``.
 
     A null payload is empty; a null URL leaves its header out. Line breaks in
-    URLs are percent-encoded. Every record names the archive's own series id,
-    which no earlier payload can hold, so that readers can split files at it.
+    URLs are percent-encoded. A row without an id gets a random one in the file,
+    keeps its payload, and is read back without an id. Every record names the
+    archive's own series id, which no earlier payload can hold, so that readers
+    can split files at it.
     """
     records = records.select("record_id", "url", text_of("payload").alias("payload")).withColumns({
         "payload_digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload")})
@@ -66,7 +68,8 @@ def write_archive(records: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BY
         F.lit(f"{VERSION}{LINE}"),
         field("WARC-Series-ID", F.lit(str(uuid.uuid4()))),
         field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        field("WARC-Record-ID", *record_uri("record_id")),
+        F.coalesce(field("WARC-Record-ID", *record_uri("record_id")),
+                   field("WARC-Record-ID", F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">"))),
         field("WARC-Date", F.lit(now)),
         F.coalesce(field("WARC-Target-URI", url), F.lit("")),
         field("WARC-Payload-Digest", F.lit("sha1:"), "payload_digest"),
@@ -97,7 +100,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         return F.regexp_extract(text, rf"(?:^|\n){name}: ([^\r\n]*)", 1)
 
     def number(text: Column) -> Column:
-        return F.regexp_extract(text, r"(-?\d+)", 1).try_cast("long")
+        return F.regexp_extract(text, r"urn:record:(-?\d+)", 1).try_cast("long")
 
     def after(raw: str, text: str) -> Column:
         return F.octet_length(text) + len(GAP) + 1
