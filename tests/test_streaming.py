@@ -119,3 +119,12 @@ def test_job_takes_in_only_new_files(spark, source, tmp_path, fmt):
     assert batches == 3
     merges = spark.read.parquet(str(tmp_path / "out/table-merges"))
     assert merges.count() == 3 and "batch_id" not in totals.columns
+
+
+def test_job_takes_a_backlog_in_one_batch(spark, source, tmp_path):
+    inbox = tmp_path / "transfers.parquet"
+    inbox.mkdir()
+    _slices(source, str(inbox), 3)
+    totals = jobs.streaming_account_totals(spark, str(tmp_path), str(tmp_path / "out"))
+    assert _rows(totals) == _rows(_expected_totals(spark, source))
+    assert spark.read.parquet(str(tmp_path / "out/table")).select("batch_id").distinct().count() == 1

@@ -580,11 +580,15 @@ def spread_alert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------
 
 def _stream_into(spark, data_dir, path, schema, updates_of) -> DataFrame:
-    """Stream new transfer files into the table at ``path``, going on where an earlier call stopped."""
+    """Stream new transfer files into the table at ``path``, going on where an earlier call stopped.
+
+    All of them make one micro-batch: each one has fixed costs and writes the
+    busy accounts again, which adds up over the files of a backlog.
+    """
     source, fmt = _tables(spark, data_dir).path("transfers")
     table = streaming.UpsertTable(f"{path}/table", schema)
-    streaming.run_to_completion(updates_of(streaming.read_transfer_stream(spark, source, fmt)), table,
-                                f"{path}/checkpoint")
+    transfers = streaming.read_transfer_stream(spark, source, fmt, files_per_batch=None)
+    streaming.run_to_completion(updates_of(transfers), table, f"{path}/checkpoint")
     table.merge_batches(spark)
     return table.read(spark)
 

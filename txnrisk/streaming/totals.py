@@ -55,7 +55,8 @@ def read_transfer_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     """A stream of typed transfers from the files under ``path``, oldest first.
 
     ``path`` is normally a folder that new files land in; a single file is
-    streamed by watching its folder for that file name only.
+    streamed by watching its folder for that file name only. A micro-batch takes
+    ``files_per_batch`` files, or with None all that wait.
     """
     options = read_options(fmt)
     schema = spark.read.format(fmt).options(**options).load(path).schema
