@@ -192,3 +192,9 @@ def test_feature_plan_aggregates_without_objects(spark, data_root):
     assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan
     day = t.transfers().where("txn_date > 3")._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(txn_date,3)" in day
+
+
+def test_feature_table_sums_up_gathered_legs(spark, data_root):
+    t = TableSet(spark, f"{data_root}/sf0.001")
+    files = account_features(t.transfers(), t.alerts()).inputFiles()
+    assert any("/legs-" in path for path in files)

@@ -66,7 +66,7 @@ BOUND_FAMILIES = frozenset({"recent", "halves"})
 PEER_FAMILIES = frozenset({"alert", "indirect", "alert_peers"})
 
 # Value kinds in the distinct-value table.
-_PEER, _CHANNEL, _CURRENCY, _TYPE = 0, 1, 2, 3
+_PEER, _CHANNEL, _CURRENCY = 0, 1, 2
 
 
 def _amount(d: str) -> Column:
@@ -135,42 +135,31 @@ def _algebraic(family: str, cfg: RiskConfig) -> dict[str, Column]:
     return out
 
 
+def _bytes(column: str) -> Column:
+    return F.col(column).cast("binary")
+
+
 def distinct_values(legs: DataFrame, families: Iterable[str]) -> DataFrame:
     """Distinct ``(acct, is_send, kind, value)`` rows for the distinct families.
 
-    ``kind`` is 0 for peers, 1 for channels, 2 for currencies and 3 for the
-    account's own type codes (family ``types``), where null is a code too.
+    ``kind`` is 0 for peers, 1 for channels and 2 for currencies. Values are bytes, so that peers may be given as text or in short form.
     """
     families = set(families)
     items = []
     if families & {"peers", "alert_peers"}:
-        items.append(F.struct(F.lit(_PEER).alias("kind"), F.col("peer").alias("value")))
+        items.append(F.struct(F.lit(_PEER).alias("kind"), _bytes("peer").alias("value")))
     if "channels" in families:
-        items.append(F.struct(F.lit(_CHANNEL).alias("kind"), F.col("channel").alias("value")))
+        items.append(F.struct(F.lit(_CHANNEL).alias("kind"), _bytes("channel").alias("value")))
     if "currencies" in families:
-        items.append(F.struct(F.lit(_CURRENCY).alias("kind"), F.col("currency").alias("value")))
-    if "types" in families:
-        items.append(F.struct(F.lit(_TYPE).alias("kind"), F.col("acct_type").cast("string").alias("value")))
+        items.append(F.struct(F.lit(_CURRENCY).alias("kind"), _bytes("currency").alias("value")))
     return (legs.select("acct", "is_send", F.inline(F.array(*items)))
-            .where(F.col("value").isNotNull() | (F.col("kind") == _TYPE))
+            .where(F.col("value").isNotNull())
             .distinct())
 
 
-def type_codes(values: DataFrame) -> DataFrame:
-    """Distinct ``(acct, acct_type)`` pairs from a distinct-value table."""
-    return (values.where(F.col("kind") == _TYPE)
-            .select("acct", F.col("value").cast("int").alias("acct_type")).distinct())
-
-
-def peer_edges(values: DataFrame) -> DataFrame:
-    """Distinct ``(acct, peer)`` pairs from a distinct-value table."""
-    return (values.where(F.col("kind") == _PEER)
-            .select("acct", F.col("value").alias("peer")))
-
-
 def _flag_alert_values(vals: DataFrame, kinds: DataFrame) -> DataFrame:
     alert_vals = (kinds.where(F.col("peer_kind") == ALERT)
-                  .select(F.col("peer").alias("value"), F.lit(True).alias("alert_value")))
+                  .select(_bytes("peer").alias("value"), F.lit(True).alias("alert_value")))
     return (vals.join(alert_vals, "value", "left")
             .withColumn("is_alert", (F.col("kind") == _PEER) & F.col("alert_value").isNotNull())
             .drop("alert_value"))
@@ -198,16 +187,13 @@ def _distinct_counts(vals: DataFrame, families: set[str]) -> DataFrame:
 def account_aggregates(legs: DataFrame, families: Iterable[str], *,
                        bounds: DataFrame | None = None,
                        kinds: DataFrame | None = None,
-                       values: DataFrame | None = None,
                        quantile_method: str = "exact",
                        config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per account with a leg and the columns of the requested families.
 
     ``bounds`` (one row ``lo, hi``) is needed by ``recent`` and ``halves``;
     ``kinds`` (``peer, peer_kind``) by ``alert``, ``indirect`` and
-    ``alert_peers``. ``values`` may pass a distinct-value table already built
-    from the same legs (see :func:`distinct_values`) so that it is shared.
-    Missing values are filled with 0 of the column's type.
+    ``alert_peers``; legs that have ``peer_kind`` already keep it. Missing values are filled with 0 of the column's type.
     """
     families = list(dict.fromkeys(families))
     unknown = set(families) - set(FAMILY_COLUMNS)
@@ -220,7 +206,7 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
         raise ValueError("alert features need the alert list")
 
     work = legs
-    if fams & (PEER_FAMILIES - {"alert_peers"}):
+    if fams & (PEER_FAMILIES - {"alert_peers"}) and "peer_kind" not in legs.columns:
         work = flag_peers(work, kinds)
     if fams & BOUND_FAMILIES:
         work = with_bounds(work, bounds)
@@ -233,7 +219,7 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
 
     distinct_fams = fams & DISTINCT_FAMILIES
     if distinct_fams:
-        vals = values if values is not None else distinct_values(legs, distinct_fams)
+        vals = distinct_values(legs, distinct_fams)
         if "alert_peers" in distinct_fams:
             vals = _flag_alert_values(vals, kinds)
         table = table.join(_distinct_counts(vals, distinct_fams), "acct", "left")

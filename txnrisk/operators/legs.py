@@ -41,6 +41,25 @@ def to_legs(txn: DataFrame) -> DataFrame:
                     "amt", "day", "currency", "channel", "self_flag"))
 
 
+def short_id(column: str) -> F.Column:
+    """16 bytes that stand for an account id of any length; null stays null.
+
+    Ids are often long hashes written as text, which make up most of what a
+    shuffle of legs moves.
+    """
+    return F.unhex(F.md5(column))
+
+
+def with_short_ids(legs: DataFrame) -> DataFrame:
+    """The same legs with ``acct`` and ``peer`` as :func:`short_id`."""
+    return legs.withColumns({"acct": short_id("acct"), "peer": short_id("peer")})
+
+
+def account_names(legs: DataFrame) -> DataFrame:
+    """``(acct, name)``: the short id of every account that has a leg, and its id as written."""
+    return legs.select("acct").distinct().select(short_id("acct").alias("acct"), F.col("acct").alias("name"))
+
+
 def side(direction: str):
     """Predicate selecting the legs of one side, ``'send'`` or ``'recv'``."""
     if direction == "send":

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators.legs import SIDES
-from txnrisk.session import reliable_checkpoint
+from txnrisk.session import written
 
 _KEY = ["acct", "is_send"]
 _NAMES = {0.25: "q25", 0.5: "median", 0.75: "q75"}
@@ -52,8 +52,8 @@ def rank_counts(amounts: DataFrame) -> DataFrame:
     the group's size. Rows stay dealt out by group and ``part``, the range
     partition they were sorted in, so no task gets a whole hub.
     """
-    counts = reliable_checkpoint(
-        amounts.repartitionByRange(*_KEY, "amt").withColumn("part", F.spark_partition_id()))
+    counts = written(
+        amounts.repartitionByRange(*_KEY, "amt").withColumn("part", F.spark_partition_id()), "amounts")
     group = Window.partitionBy(*_KEY)
     parts = (counts.groupBy(*_KEY, "part").agg(F.sum("cnt").alias("_rows"))
              .select(*_KEY, "part", F.sum("_rows").over(group).alias("n"),

@@ -1,18 +1,21 @@
-"""The per-account feature table: every feature family in one lazy plan.
+"""The per-account feature table: every feature family from legs that are gathered once.
 
 Plan shape (the number of shuffles does not grow with the number of features):
 
-1. One scan of the transfers turns each row into two legs (generator, no union).
-2. The day bounds are a one-row aggregate, broadcast to every leg.
-3. Distinct ``(acct, side, kind, value)`` triples serve peer, channel and
-   currency counts and, restricted to alert accounts, the first-hop search.
-4. Alert and first-hop accounts form one ``(peer, peer_kind)`` table joined
+1. One scan of the transfers turns each row into two legs (generator, no union),
+   with account ids in a short form.
+2. Alert and first-hop accounts form one ``(peer, peer_kind)`` table joined
    once onto the legs. Spark broadcasts it when it measures it small and
    otherwise shuffles, splitting hub partitions (adaptive skew handling).
-5. One ``groupBy('acct')`` computes all algebraic features; distinct counts
+3. The legs are brought together by account and written once. Hubs are split.
+   All that follows then sums up an account's legs before it shuffles them:
+   one leg is narrow, but the sums for all features are wide.
+4. The day bounds are a one-row aggregate, broadcast to every leg.
+5. One ``groupBy('acct')`` computes all algebraic features; distinct
+   ``(acct, side, kind, value)`` rows, for peer, channel and currency counts,
    and quartiles join in on the same partitioning.
-6. Zero fill, then one row per type code of the account (from the same
-   triples), then the derived ratios.
+6. Zero fill, then one row per type code of the account, then the derived
+   ratios and the ids as they were.
 
 Column order follows ``FEATURE_COLUMNS``; without an alert list the 21 alert
 columns are absent (66 columns instead of 87).
@@ -25,9 +28,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators import derived
-from txnrisk.operators.aggregates import account_aggregates, distinct_values, peer_edges, type_codes
-from txnrisk.operators.graph import peer_kinds
-from txnrisk.operators.legs import date_bounds, to_legs
+from txnrisk.operators.aggregates import account_aggregates
+from txnrisk.operators.dataset import account_types
+from txnrisk.operators.graph import flag_peers, peer_kinds
+from txnrisk.operators.legs import account_names, date_bounds, short_id, to_legs, with_short_ids
+from txnrisk.session import written
 
 # Column order of the full feature table.
 FEATURE_COLUMNS = (
@@ -79,19 +84,22 @@ def account_features(txn: DataFrame, alerts: DataFrame | None = None, *,
     ``last_day`` ends the days that recent and late activity refer to; without
     it that is the last day of any transfer.
     """
-    legs = to_legs(txn)
+    named = to_legs(txn)
+    legs = with_short_ids(named)
     bounds = date_bounds(txn)
     if last_day is not None:
         bounds = bounds.withColumn("hi", F.lit(last_day))
     families = list(BASE_FAMILIES)
-    values = distinct_values(legs, ["peers", "channels", "currencies", "types"])
     kinds = None
     if alerts is not None:
         families += ALERT_FAMILIES
-        kinds = peer_kinds(peer_edges(values), alerts)
-    base = account_aggregates(legs, families, bounds=bounds, kinds=kinds, values=values,
+        kinds = peer_kinds(legs, alerts.select(short_id("acct").alias("acct")))
+        legs = flag_peers(legs, kinds)
+    legs = written(legs.hint("rebalance", "acct"), "legs")
+    base = account_aggregates(legs, families, bounds=bounds, kinds=kinds,
                               quantile_method=quantile_method, config=config)
-    return with_derived(base.join(type_codes(values), "acct"), alerts is not None)
+    table = base.join(account_types(legs), "acct").join(account_names(named), "acct").withColumn("acct", F.col("name"))
+    return with_derived(table, alerts is not None)
 
 
 def with_derived(table: DataFrame, with_alerts: bool) -> DataFrame:
