@@ -3,6 +3,7 @@
 Each delivery is summed up once, into five small tables whose rows can be
 merged with those of other deliveries in any order: totals per account and
 side, per day, per peer, per amount, and per currency, channel and type code.
+They hold account ids in a short form; one more table tells the ids as written.
 All 87 features follow from the merged sums, so old transfers are never read
 again. Features that depend on the whole data set, like day bounds and the
 alert neighbourhood, are worked out from the sums each time, and so change for
@@ -26,8 +27,9 @@ from txnrisk.functions.columns import differs_or_null, fill_zero, ratio
 from txnrisk.operators import quantiles
 from txnrisk.operators.aggregates import FAMILY_COLUMNS
 from txnrisk.operators.graph import ALERT, FIRST_HOP, flag_peers, peer_kinds
-from txnrisk.operators.legs import SIDES, side, to_legs
+from txnrisk.operators.legs import SIDES, account_names, short_id, side, to_legs, with_short_ids
 from txnrisk.plans.features import with_derived
+from txnrisk.session import written
 
 c = F.col
 _SIDE = ["acct", "is_send"]
@@ -147,7 +149,10 @@ class FeatureStore:
         if not told[0] or digest in self.deliveries():
             return False
         folder = uuid.uuid4().hex
-        for name, table in summaries(to_legs(txn)).items():
+        named = to_legs(txn)
+        # Brought together by account, most legs are summed up before they are shuffled again.
+        legs = written(with_short_ids(named).hint("rebalance", "acct"), "legs")
+        for name, table in (summaries(legs) | {"names": account_names(named)}).items():
             table.write.parquet(f"{self.path}/{name}/{folder}")
         done = self.spark.createDataFrame([(digest, folder)], "digest string, folder string")
         done.coalesce(1).write.mode("append").parquet(f"{self.path}/deliveries")
@@ -159,7 +164,8 @@ class FeatureStore:
         if not folders:
             raise ValueError(f"no delivery has been taken in at {self.path}")
         tables = {name: self.spark.read.parquet(*[f"{self.path}/{name}/{folder}" for folder in folders])
-                  for name in ("sides", "days", "peers", "amounts", "values")}
+                  for name in ("sides", "days", "peers", "amounts", "values", "names")}
+        alerts = alerts.select(short_id("acct").alias("acct"))
         amounts = tables["amounts"].groupBy(*_SIDE, "amt").agg(F.sum("cnt").alias("cnt"))
         parts = [_day_features(tables["days"], config), _peer_features(tables["peers"], alerts),
                  _value_features(tables["values"], config),
@@ -170,4 +176,5 @@ class FeatureStore:
         types = (tables["values"].where(c("kind") == _TYPE)
                  .select("acct", c("value").cast("int").alias("acct_type")).distinct())
         columns = [fill_zero(c(name), kind).alias(name) for family in FAMILY_COLUMNS.values() for name, kind in family]
-        return with_derived(table.select("acct", *columns).join(types, "acct"), with_alerts=True)
+        table = table.select("acct", *columns).join(types, "acct").join(tables["names"].distinct(), "acct")
+        return with_derived(table.withColumn("acct", c("name")), with_alerts=True)
