@@ -14,13 +14,13 @@ in one task, so a hub holding a third of all rows is folded on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions.columns import fill_zero, ratio
 from txnrisk.operators.graph import alert_set
-from txnrisk.operators.legs import to_legs
+from txnrisk.operators.legs import short_id, to_legs
 
 c = F.col
 
@@ -76,21 +76,29 @@ def mule_burst_accounts(txn: DataFrame, alerts: DataFrame,
     out_amt, pass_through, is_alert`` where ``pass_through`` is out / in money
     and ``is_alert`` tells whether the account is already on the alert list.
 
-    Inflows are credited to each window that holds them and reduced per sender
-    first, a shuffle that spreads a hub's window over its senders. Outflows are
-    summed per day before they meet the windows, so no account's legs are ever
-    sorted or gathered in one task.
+    A sender counts in a window on the first of its days there, which the day
+    before shows. So inflows are reduced per sender and day, a shuffle that
+    spreads a hub over its senders, then per day, and only these few sums are
+    credited to each window that holds them. Outflows are summed per day too, so
+    no account's legs are ever sorted or gathered in one task.
     """
     width = config.burst_days
     legs = to_legs(txn).where(c("day").isNotNull())
 
-    per_sender = (legs.where(~c("is_send"))
-                  .withColumn("window_start", F.explode(F.sequence(c("day") - (width - 1), c("day"))))
-                  .groupBy("acct", "window_start", "peer")
-                  .agg(F.count(F.lit(1)).alias("n"), F.count("amt").alias("n_amt"),
-                       F.sum("amt").alias("amt"), F.min("day").alias("day")))
-    inflow = (per_sender.groupBy("acct", "window_start")
-              .agg(F.count("peer").alias("senders"),
+    per_sender = (legs.where(~c("is_send")).select("acct", short_id("peer").alias("peer"), "day", "amt")
+                  .repartition("acct", "peer").groupBy("acct", "peer", "day")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count("amt").alias("n_amt"), F.sum("amt").alias("amt"))
+                  .withColumn("_before", F.lag("day").over(Window.partitionBy("acct", "peer").orderBy("day"))))
+    back = range(width)  # days from the start of a window to the day at hand
+    first_there = [c("peer").isNotNull() & (c("_before").isNull() | (c("day") - c("_before") > k)) for k in back]
+    per_day = per_sender.groupBy("acct", "day").agg(
+        *[F.sum(x).alias(x) for x in ("n", "n_amt", "amt")],
+        *[F.count_if(new).alias(f"_new{k}") for k, new in zip(back, first_there)])
+    # Each account has few days, so that its windows can meet in one task.
+    inflow = (per_day.repartition("acct").select("acct", "day", "n", "n_amt", "amt", F.inline(F.array(*[
+                  F.struct((c("day") - k).alias("window_start"), c(f"_new{k}").alias("new")) for k in back])))
+              .groupBy("acct", "window_start")
+              .agg(F.sum("new").alias("senders"),
                    F.sum("n").alias("in_count"),
                    F.sum("n_amt").alias("_in_n_amt"),
                    fill_zero(F.sum("amt"), "double").alias("in_amt"),
@@ -98,9 +106,9 @@ def mule_burst_accounts(txn: DataFrame, alerts: DataFrame,
               .where((c("senders") >= config.burst_min_senders) & (c("in_amt") > 0)))
 
     outflow = (legs.where(c("is_send")).groupBy("acct", "day")
-               .agg(F.count(F.lit(1)).alias("n"), F.count("amt").alias("n_amt"), F.sum("amt").alias("amt"))
-               .withColumn("window_start", F.explode(F.sequence(c("day") - (2 * width - 1), c("day")))))
-    passed = (inflow.join(outflow, ["acct", "window_start"]).where(c("day") >= c("_first_day"))
+               .agg(F.count(F.lit(1)).alias("n"), F.count("amt").alias("n_amt"), F.sum("amt").alias("amt")))
+    passed = (inflow.join(outflow, "acct")
+              .where((c("day") >= c("_first_day")) & (c("day") < c("window_start") + 2 * width))
               .groupBy(*inflow.columns)
               .agg(F.sum("n").alias("out_count"), fill_zero(F.sum("amt"), "double").alias("out_amt"),
                    F.try_divide(F.sum("amt"), F.sum("n_amt")).alias("_out_mean")))
