@@ -3,7 +3,8 @@
 Both searches go through the network in passes. What changes from pass to pass
 is one narrow row per account (and day); every few passes it is written to the
 shared checkpoint folder, so that a lost executor costs little and plans stay
-short. The distinct transfers that all passes read are written once.
+short. The transfers that all passes read stay dealt out on the executors, with
+account ids in a short form, so that a pass moves only what has changed.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.graph import alert_set
-from txnrisk.operators.legs import to_legs
-from txnrisk.session import reliable_checkpoint
+from txnrisk.operators.legs import account_names, short_id, to_legs
+from txnrisk.session import kept_by, reliable_checkpoint, written
 
 c = F.col
 
@@ -46,21 +47,25 @@ def trace_flagged_money(txn: DataFrame, alerts: DataFrame, days: int = FOLLOW_DA
     and Spark splits days that are still too large for one task.
     """
     usable = txn.where(c("to_acct").isNotNull() & (c("to_acct") != c("from_acct")))
-    edges = reliable_checkpoint(usable.select("from_acct", "to_acct", c("txn_date").alias("day")).distinct())
+    edges = kept_by(usable.select(short_id("from_acct").alias("acct"), short_id("to_acct").alias("to_acct"),
+                                  c("txn_date").alias("day")).distinct(), "acct", "day")
     flagged = reliable_checkpoint(alert_set(alerts))
-    senders = edges.select(c("from_acct").alias("acct"), "day").distinct()
-    fresh = reliable_checkpoint(senders.join(flagged, "acct", "left_semi").withColumn("hops", F.lit(0)))
+    senders = kept_by(edges.select("acct", "day").distinct(), "acct", "day")
+    fresh = written(senders.join(flagged.select(short_id("acct").alias("acct")), "acct", "left_semi")
+                    .withColumn("hops", F.lit(0)), "reached")
     reached = fresh
     while not fresh.isEmpty():
-        arrivals = (edges.join(fresh.withColumnRenamed("acct", "from_acct"), ["from_acct", "day"])
+        arrivals = (edges.join(fresh, ["acct", "day"])
                     .select("to_acct", "day", (c("hops") + 1).alias("hops")).distinct())
-        fresh = reliable_checkpoint(_onward(arrivals, days).join(senders, ["acct", "day"], "left_semi")
-                                    .join(reached, ["acct", "day"], "left_anti"))
+        fresh = written(_onward(arrivals, days).join(senders, ["acct", "day"], "left_semi")
+                        .join(reached, ["acct", "day"], "left_anti"), "reached")
         reached = reached.unionByName(fresh)
-    return (usable.join(reached.select(c("acct").alias("from_acct"), c("day").alias("txn_date"), "hops"),
-                        ["from_acct", "txn_date"])
+    edges.unpersist()
+    senders.unpersist()
+    sent = usable.select(short_id("from_acct").alias("_from"), c("txn_date").alias("day"), "to_acct", "txn_amt")
+    return (sent.join(reached.withColumnRenamed("acct", "_from"), ["_from", "day"])
             .groupBy(c("to_acct").alias("acct"))
-            .agg((F.min("hops") + 1).cast("int").alias("hops"), F.min("txn_date").alias("first_day"),
+            .agg((F.min("hops") + 1).cast("int").alias("hops"), F.min("day").alias("first_day"),
                  F.count("*").alias("traced_count"), F.coalesce(F.sum("txn_amt"), F.lit(0.0)).alias("traced_amt"))
             .join(flagged, "acct", "left_anti"))
 
