@@ -83,20 +83,24 @@ def spread_alert_risk(txn: DataFrame, alerts: DataFrame, rounds: int = ROUNDS, s
     An account with many peers is dealt out in slices of about ``slice_peers``
     of them, so that no task gets all transfers of a hub.
     """
-    legs = to_legs(txn.where(c("to_acct").isNotNull()))
-    pairs = reliable_checkpoint(legs.groupBy("acct", "peer").agg(F.count("*").alias("n")))
-    flagged = alert_set(alerts).withColumn("flagged", F.lit(True))
+    named = to_legs(txn.where(c("to_acct").isNotNull()))
+    pairs = written(named.groupBy(short_id("acct").alias("acct"), short_id("peer").alias("peer"))
+                    .agg(F.count("*").alias("n")), "pairs")
+    flagged = alert_set(alerts).select(short_id("acct").alias("acct"), F.lit(True).alias("flagged"))
     accounts = (pairs.groupBy("acct").agg(F.sum("n").alias("legs"), F.ceil(F.count("*") / slice_peers).alias("slices"))
                 .join(flagged, "acct", "left"))
     totals = accounts.agg(F.sum("legs").alias("_all"), F.count("flagged").alias("_flagged"))
-    accounts = reliable_checkpoint(accounts.crossJoin(F.broadcast(totals)).select(
-        "acct", "legs", "slices", (c("legs") / c("_all")).alias("share"),
-        F.when(c("flagged"), 1 / c("_flagged")).otherwise(0.0).alias("start")))
+    accounts = written(accounts.crossJoin(F.broadcast(totals)).select(
+        c("acct").alias("short"), F.monotonically_increasing_id().alias("acct"), "legs", "slices",
+        (c("legs") / c("_all")).alias("share"), F.when(c("flagged"), 1 / c("_flagged")).otherwise(0.0).alias("start")),
+        "accounts")
 
     # Pairs are symmetric: what a peer hands to an account is its score times this weight.
-    place = F.pmod(F.xxhash64("peer"), c("slices"))
-    weights = reliable_checkpoint(pairs.join(accounts.select("acct", "legs", "slices"), "acct").select(
-        c("acct").alias("giver"), c("peer").alias("acct"), place.alias("slice"), (c("n") / c("legs")).alias("weight")))
+    givers = accounts.select(c("short").alias("acct"), c("acct").alias("giver"), "legs", "slices")
+    takers = accounts.select(c("short").alias("peer"), c("acct").alias("taker"))
+    weights = kept_by(pairs.join(givers, "acct").join(takers, "peer").select(
+        "giver", c("taker").alias("acct"), F.pmod(F.xxhash64("taker"), c("slices")).alias("slice"),
+        (c("n") / c("legs")).alias("weight")), "giver", "slice")
     base = accounts.select("acct", "slices", (c("start") * (1 - spread)).alias("score"))
     scores = accounts.select("acct", "slices", c("start").alias("score"))
     for number in range(1, rounds + 1):
@@ -105,7 +109,9 @@ def spread_alert_risk(txn: DataFrame, alerts: DataFrame, rounds: int = ROUNDS, s
         handed = (weights.join(givers, ["giver", "slice"])
                   .select("acct", F.lit(None).cast("long").alias("slices"), (spread * c("weight") * c("score")).alias("score")))
         scores = base.unionByName(handed).groupBy("acct").agg(F.max("slices").alias("slices"), F.sum("score").alias("score"))
-        if number % _ROUNDS_A_WRITE == 0:
-            scores = reliable_checkpoint(scores)
-    return accounts.join(scores.select("acct", "score"), "acct").select(
-        "acct", "legs", "score", (c("score") / c("share")).alias("lift"))
+        if number % _ROUNDS_A_WRITE == 0 or number == rounds:
+            scores = written(scores, "scores")
+    weights.unpersist()
+    names = account_names(named).withColumnRenamed("acct", "short")
+    return accounts.join(scores.select("acct", "score"), "acct").join(names, "short").select(
+        c("name").alias("acct"), "legs", "score", (c("score") / c("share")).alias("lift"))
