@@ -23,7 +23,7 @@ from txnrisk.operators import dataset, model
 from txnrisk.operators.compare import align_predictions, comparison_counts
 from txnrisk.operators.graph import alert_set
 from txnrisk.plans.features import account_features, model_inputs
-from txnrisk.session import reliable_checkpoint
+from txnrisk.session import written
 
 
 @dataclass
@@ -54,7 +54,7 @@ def fit_detector(txn: DataFrame, alerts: DataFrame, targets: DataFrame, *,
     Raises :class:`~txnrisk.operators.model.SingleClassError` when the
     training rows hold one class only.
     """
-    features = reliable_checkpoint(account_features(txn, alerts, config=config))
+    features = written(account_features(txn, alerts, config=config), "features")
     inputs = model_inputs(with_alerts=True)
     train = prepare_training(features, label_alerts if label_alerts is not None else alerts,
                              targets, config)
@@ -121,7 +121,7 @@ def holdout_accuracy(txn: DataFrame, alerts: DataFrame, targets: DataFrame,
     held = held_out(config.holdout_buckets)
     flagged = alert_set(alerts)
     seeds = flagged.where(~held)
-    features = reliable_checkpoint(account_features(txn, seeds, config=config))
+    features = written(account_features(txn, seeds, config=config), "features")
     candidates = dataset.training_set(features, targets, config)
     eval_rows = candidates.where(held)
     excluded = targets.select("acct").unionByName(eval_rows.select("acct"))
