@@ -78,3 +78,9 @@ def test_negatives_are_thinned_and_positives_stay(spark):
     assert kept.where("label = 1").count() == 40
     assert 850 < kept.where("label = 0").count() < 1150
     assert thin_negatives(rows, 4960).count() == 5000
+
+
+def test_models_learn_from_every_account(spark):
+    rows = spark.range(1_200_000).selectExpr("cast(id as string) acct", "int(id < 40) label", "30 snapshot_day")
+    train, _ = snapshots.split_by_time(rows)
+    assert train.count() == 1_200_000

@@ -61,9 +61,9 @@ class RiskConfig:
     burst_pass_share: float = 0.8
     # Held-out evaluation: one bucket of this many, chosen by a hash of the id.
     holdout_buckets: int = 5
-    # Unflagged accounts that a model learns from, about; more are thinned out
-    # by a hash of their id. Flagged ones all stay.
-    training_negatives: int = 1_000_000
+    # Unflagged accounts that a model learns from, about: more are thinned out
+    # by a hash of their id, and flagged ones all stay. None keeps every account.
+    training_negatives: int | None = None
     # Past days on which accounts are looked at, and how many days later a flag counts.
     snapshot_days: tuple = (30, 60, 90)
     warning_days: int = 30

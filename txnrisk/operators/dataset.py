@@ -52,13 +52,15 @@ def scoring_set(features: DataFrame, targets: DataFrame) -> DataFrame:
     return features.join(targets.select("acct"), "acct", "left_semi").drop("acct_type")
 
 
-def thin_negatives(labelled: DataFrame, most_rows: int = DEFAULT_CONFIG.training_negatives) -> DataFrame:
-    """Keep every positive, and about ``most_rows`` negatives if there are more.
+def thin_negatives(labelled: DataFrame, most_rows: int | None = DEFAULT_CONFIG.training_negatives) -> DataFrame:
+    """Keep every positive, and about ``most_rows`` negatives if there are more; None keeps all.
 
     Which ones stay depends on a hash of the account id alone. Balanced class
     weights, taken afterwards, make up for the rows left out, so that the cost
     of a fit stops growing with the number of accounts.
     """
+    if most_rows is None:
+        return labelled
     slots = 1 << 30
     share = labelled.agg((F.lit(float(most_rows)) / F.greatest(F.count_if(F.col("label") == 0), F.lit(1)))
                          .alias("_share"))
