@@ -52,6 +52,9 @@ class RiskConfig:
     quantiles: tuple = (0.25, 0.5, 0.75)
     # Share of all legs from which an account counts as a hub.
     hub_share: float = 0.005
+    # Transfer ends of one account that a single task may gather; those of a
+    # busier account are spread over tasks.
+    gathered_legs: int = 50_000
     # Pass-through bursts: window width in days, fewest distinct senders in a
     # window, most outflows that carry the money on, and the least share of
     # the inflow those outflows must carry.

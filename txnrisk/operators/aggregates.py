@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
@@ -227,10 +227,46 @@ def account_aggregates(legs: DataFrame, families: Iterable[str], *,
         table = table.join(quantile_ops.side_quartiles(legs, quantile_method, config),
                            "acct", "left")
 
-    columns = [F.col("acct")]
+    return table.select("acct", *_filled(families))
+
+
+def _filled(families: Iterable[str]) -> list[Column]:
+    return [fill_zero(F.col(name), t).alias(name) for fam in families for name, t in FAMILY_COLUMNS[fam]]
+
+
+def _held(family: str, account: WindowSpec, quantile_method: str, cfg: RiskConfig) -> dict[str, Column]:
+    """Columns of a distinct family or of the quartiles, from all legs of an account at once."""
+    if family == "quantiles":
+        return {name: quartile for d in SIDES for name, quartile in
+                quantile_ops.held_quartiles(_amount(d), d, account, quantile_method, cfg.quantiles).items()}
+    value = {"peers": F.col("peer"), "channels": F.col("channel"), "currencies": F.col("currency"),
+             "alert_peers": F.when(F.col("peer_kind") == ALERT, F.col("peer"))}[family]
+    return {name: F.size(F.collect_set(F.when(side(d), value)).over(account))
+            for d, (name, _) in zip(SIDES, FAMILY_COLUMNS[family])}
+
+
+def gathered_aggregates(legs: DataFrame, families: Iterable[str], *, bounds: DataFrame,
+                        quantile_method: str = "exact", config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What :func:`account_aggregates` gives, with one row per type code of the account (``acct_type``).
+
+    Each leg is shuffled once, to its account, and nothing after that. A task
+    holds the distinct values of one account at a time, so accounts with very
+    many legs (see ``legs.busy_accounts``) should go to
+    :func:`account_aggregates`, which spreads them. Legs need ``peer_kind`` for
+    the alert families.
+    """
+    families = list(families)
+    account = Window.partitionBy("acct")
+    held = {"_types": F.collect_set(F.struct(F.col("acct_type").cast("int").alias("acct_type"))).over(account)}
+    sums: dict[str, Column] = {}
     for fam in families:
-        columns += [fill_zero(F.col(name), t).alias(name) for name, t in FAMILY_COLUMNS[fam]]
-    return table.select(*columns)
+        if fam in DISTINCT_FAMILIES or fam == "quantiles":
+            held.update(_held(fam, account, quantile_method, config))
+        else:
+            sums.update(_algebraic(fam, config))
+    table = (with_bounds(legs.repartition("acct").select("*", *[c.alias(n) for n, c in held.items()]), bounds)
+             .groupBy("acct", *held).agg(*[c.alias(n) for n, c in sums.items()]))
+    return table.select("acct", *_filled(families), F.inline("_types"))
 
 
 def _select(df: DataFrame, names: list[str]) -> DataFrame:

@@ -55,11 +55,41 @@ def with_short_ids(legs: DataFrame) -> DataFrame:
     return legs.withColumns({"acct": short_id("acct"), "peer": short_id("peer")})
 
 
+def packed_id(column: str) -> F.Column:
+    """An account id as bytes that :func:`unpacked_id` turns back into the same text.
+
+    Ids written as lower-case hexadecimal digits take half their length, others
+    one byte more than before.
+    """
+    digits = F.unhex(column)
+    return (F.when(F.lower(F.hex(digits)) == F.col(column), F.concat(F.lit(b"\x01"), digits))
+            .otherwise(F.concat(F.lit(b"\x00"), F.col(column).cast("binary"))))
+
+
+def unpacked_id(column: str) -> F.Column:
+    """The account id that :func:`packed_id` made shorter, as written."""
+    rest = F.substring(column, 2, 2**31 - 1)
+    return F.when(F.substring(column, 1, 1) == F.lit(b"\x01"), F.lower(F.hex(rest))).otherwise(rest.cast("string"))
+
+
 def account_names(legs: DataFrame) -> DataFrame:
     """``(acct, name)``: the short id of every account that has a leg, and its id as written."""
     return legs.select("acct").distinct().select(short_id("acct").alias("acct"), F.col("acct").alias("name"))
 
 
+def busy_accounts(legs: DataFrame, most_legs: int) -> DataFrame:
+    """``acct`` of every account with more than ``most_legs`` legs.
+
+    Legs are counted by a hash of their account first. Only where too many of
+    them meet are accounts counted one by one, so little is shuffled.
+    """
+    slot = F.pmod(F.xxhash64("acct"), F.lit(1 << 16))
+    crowded = (legs.groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
+               .where(F.col("n") > most_legs).select("slot"))
+    return (legs.select("acct", slot.alias("slot")).join(F.broadcast(crowded), "slot", "left_semi")
+            .groupBy("acct").agg(F.count("*").alias("n")).where(F.col("n") > most_legs).select("acct"))
+
+
 def side(direction: str):
     """Predicate selecting the legs of one side, ``'send'`` or ``'recv'``."""
     if direction == "send":

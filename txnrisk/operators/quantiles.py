@@ -19,7 +19,7 @@ error at most ``1 / accuracy`` of the group size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
@@ -91,6 +91,16 @@ def quartiles_of_counts(amounts: DataFrame, ps=(0.25, 0.5, 0.75)) -> DataFrame:
         for i, part in enumerate(share)]).alias("qs"))
 
 
+def held_quartiles(amount: Column, direction: str, account: WindowSpec, method: str = "exact",
+                   ps=(0.25, 0.5, 0.75), *, accuracy: int = 10_000) -> dict[str, Column]:
+    """Quartiles of ``amount`` over the window ``account``, by output name; exact ones hold every distinct amount."""
+    if method not in ("exact", "approx"):
+        raise ValueError(f"unknown quantile method {method!r}")
+    found = (F.percentile(amount, list(ps)) if method == "exact"
+             else F.percentile_approx(amount, list(ps), accuracy)).over(account)
+    return {f"{name}_{direction}_amt": found[i] for i, name in enumerate(_names(ps))}
+
+
 def side_quartiles(legs: DataFrame, method: str = "exact",
                    config: RiskConfig = DEFAULT_CONFIG, *, accuracy: int = 10_000) -> DataFrame:
     """One row per account with a non-null amount: ``{q}_{side}_amt`` for each quartile."""

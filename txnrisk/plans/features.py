@@ -3,19 +3,18 @@
 Plan shape (the number of shuffles does not grow with the number of features):
 
 1. One scan of the transfers turns each row into two legs (generator, no union),
-   with account ids in a short form.
+   with account ids in a shorter form.
 2. Alert and first-hop accounts form one ``(peer, peer_kind)`` table joined
    once onto the legs. Spark broadcasts it when it measures it small and
    otherwise shuffles, splitting hub partitions (adaptive skew handling).
-3. The legs are brought together by account and written once. Hubs are split.
-   All that follows then sums up an account's legs before it shuffles them:
-   one leg is narrow, but the sums for all features are wide.
-4. The day bounds are a one-row aggregate, broadcast to every leg.
-5. One ``groupBy('acct')`` computes all algebraic features; distinct
-   ``(acct, side, kind, value)`` rows, for peer, channel and currency counts,
-   and quartiles join in on the same partitioning.
-6. Zero fill, then one row per type code of the account, then the derived
-   ratios and the ids as they were.
+3. The legs are written once, then shuffled to their accounts. One sort by
+   account there gives distinct counts, exact quartiles and type codes, and one
+   ``groupBy`` all else. Nothing more is shuffled.
+4. Accounts too busy for one task are found first, and spread over tasks: by
+   value for distinct counts and by range for quartiles.
+5. The day bounds are a one-row aggregate, broadcast to every leg.
+6. Zero fill, one row per type code of the account, the derived ratios and the
+   ids as they were.
 
 Column order follows ``FEATURE_COLUMNS``; without an alert list the 21 alert
 columns are absent (66 columns instead of 87).
@@ -28,10 +27,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators import derived
-from txnrisk.operators.aggregates import account_aggregates
+from txnrisk.operators.aggregates import account_aggregates, gathered_aggregates
 from txnrisk.operators.dataset import account_types
 from txnrisk.operators.graph import flag_peers, peer_kinds
-from txnrisk.operators.legs import account_names, date_bounds, short_id, to_legs, with_short_ids
+from txnrisk.operators.legs import busy_accounts, date_bounds, packed_id, short_id, to_legs, unpacked_id, with_short_ids
 from txnrisk.session import written
 
 # Column order of the full feature table.
@@ -85,7 +84,7 @@ def account_features(txn: DataFrame, alerts: DataFrame | None = None, *,
     it that is the last day of any transfer.
     """
     named = to_legs(txn)
-    legs = with_short_ids(named)
+    legs = named.withColumns({"acct": packed_id("acct"), "peer": short_id("peer")})
     bounds = date_bounds(txn)
     if last_day is not None:
         bounds = bounds.withColumn("hi", F.lit(last_day))
@@ -93,13 +92,20 @@ def account_features(txn: DataFrame, alerts: DataFrame | None = None, *,
     kinds = None
     if alerts is not None:
         families += ALERT_FAMILIES
-        kinds = peer_kinds(legs, alerts.select(short_id("acct").alias("acct")))
+        kinds = peer_kinds(with_short_ids(named), alerts.select(short_id("acct").alias("acct")))
         legs = flag_peers(legs, kinds)
-    legs = written(legs.hint("rebalance", "acct"), "legs")
-    base = account_aggregates(legs, families, bounds=bounds, kinds=kinds,
-                              quantile_method=quantile_method, config=config)
-    table = base.join(account_types(legs), "acct").join(account_names(named), "acct").withColumn("acct", F.col("name"))
-    return with_derived(table, alerts is not None)
+    legs = written(legs, "legs")
+    busy = written(busy_accounts(legs, config.gathered_legs), "busy_accounts")
+    if busy.isEmpty():
+        table = gathered_aggregates(legs, families, bounds=bounds, quantile_method=quantile_method, config=config)
+    else:
+        table = gathered_aggregates(legs.join(F.broadcast(busy), "acct", "left_anti"), families, bounds=bounds,
+                                    quantile_method=quantile_method, config=config)
+        spread = legs.join(F.broadcast(busy), "acct", "left_semi")
+        table = table.unionByName(
+            account_aggregates(spread, families, bounds=bounds, kinds=kinds, quantile_method=quantile_method,
+                               config=config).join(account_types(spread), "acct"))
+    return with_derived(table.withColumn("acct", unpacked_id("acct")), alerts is not None)
 
 
 def with_derived(table: DataFrame, with_alerts: bool) -> DataFrame:
