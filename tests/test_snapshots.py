@@ -10,9 +10,9 @@ from txnrisk import jobs
 from txnrisk.config import DEFAULT_CONFIG
 from txnrisk.operators.dataset import thin_negatives
 from txnrisk.operators.model import SingleClassError
-from txnrisk.plans import snapshots
+from txnrisk.plans import features, snapshots
 from txnrisk.plans.features import model_inputs
-from txnrisk.sources.io import TRANSFER_COLUMNS
+from txnrisk.sources.io import TRANSFER_COLUMNS, TableSet
 
 SMALL = replace(DEFAULT_CONFIG, forest=replace(DEFAULT_CONFIG.forest, num_trees=10, max_depth=5))
 SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRANSFER_COLUMNS)
@@ -39,6 +39,22 @@ def test_later_events_change_only_the_label(spark):
     assert (first["a"].alert_send_count, first["a"].alert_send_amt) == (1, 3.0)
 
 
+def test_days_share_legs_and_match_features_of_the_past(spark, data_root, tmp_path, monkeypatch):
+    tables, made, write = TableSet(spark, f"{data_root}/sf0.001"), [], features.written
+    txn, flags = tables.transfers(), tables.alert_days()
+    monkeypatch.setattr(features, "written", lambda df, name: made.append(name) or write(df, name))
+    config = replace(SMALL, gathered_legs=40, snapshot_days=(30, 60))  # some accounts are then spread over tasks
+    found = snapshots.write_snapshots(txn, flags, tables.targets(), f"{tmp_path}/days", config)
+    assert made.count("legs") == 1
+
+    names = ["acct", *(n for n in model_inputs() if n.endswith("count") or n.startswith("unique"))]
+    past = txn.where("txn_date <= 60")
+    assert past.where("txn_date = 60").count()
+    whole = features.account_features(past, flags.where("flag_day <= 60"), config=config).select(names)
+    rows = found.where("snapshot_day = 60").select(names)
+    assert rows.count() and rows.exceptAll(whole).isEmpty()
+
+
 def test_whole_table_is_written(spark, data_root, tmp_path):
     path = f"{tmp_path}/warnings"
     rows = jobs.early_warning_table(spark, f"{data_root}/sf0.01", path)
