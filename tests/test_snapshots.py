@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -12,7 +13,7 @@ from txnrisk.operators.dataset import thin_negatives
 from txnrisk.operators.model import SingleClassError
 from txnrisk.plans import features, snapshots
 from txnrisk.plans.features import model_inputs
-from txnrisk.sources.io import TRANSFER_COLUMNS, TableSet
+from txnrisk.sources.io import TRANSFER_COLUMNS
 
 SMALL = replace(DEFAULT_CONFIG, forest=replace(DEFAULT_CONFIG.forest, num_trees=10, max_depth=5))
 SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRANSFER_COLUMNS)
@@ -39,20 +40,23 @@ def test_later_events_change_only_the_label(spark):
     assert (first["a"].alert_send_count, first["a"].alert_send_amt) == (1, 3.0)
 
 
-def test_days_share_legs_and_match_features_of_the_past(spark, data_root, tmp_path, monkeypatch):
-    tables, made, write = TableSet(spark, f"{data_root}/sf0.001"), [], features.written
-    txn, flags = tables.transfers(), tables.alert_days()
+def test_days_share_legs_and_match_features_of_the_past(spark, tmp_path, monkeypatch):
+    rng, made, write = random.Random(5), [], features.written
+    # Account n has about n times as many transfers as account 1.
+    pick = lambda: f"a{rng.choices(range(30), range(30))[0]}"
+    txn = transfers(spark, [(pick(), pick(), float(rng.randint(1, 99)), rng.randint(1, 60)) for _ in range(300)]
+                    + [("a1", "a2", 1.0, 60)])
+    flags = spark.createDataFrame([("a3", 10), ("a4", 45), ("a9", 60), ("a5", 80)], "acct string, flag_day int")
     monkeypatch.setattr(features, "written", lambda df, name: made.append(name) or write(df, name))
-    config = replace(SMALL, gathered_legs=40, snapshot_days=(30, 60))  # some accounts are then spread over tasks
-    found = snapshots.write_snapshots(txn, flags, tables.targets(), f"{tmp_path}/days", config)
+    config = replace(SMALL, gathered_legs=30, snapshot_days=(30, 60))  # some accounts are then spread over tasks
+    found = snapshots.write_snapshots(txn, flags, spark.createDataFrame([("a7",)], "acct string"),
+                                      f"{tmp_path}/days", config)
     assert made.count("legs") == 1
 
     names = ["acct", *(n for n in model_inputs() if n.endswith("count") or n.startswith("unique"))]
-    past = txn.where("txn_date <= 60")
-    assert past.where("txn_date = 60").count()
-    whole = features.account_features(past, flags.where("flag_day <= 60"), config=config).select(names)
+    whole = features.account_features(txn, flags.where("flag_day <= 60"), config=config).select(names)
     rows = found.where("snapshot_day = 60").select(names)
-    assert rows.count() and rows.exceptAll(whole).isEmpty()
+    assert rows.count() > 20 and rows.exceptAll(whole).isEmpty()
 
 
 def test_whole_table_is_written(spark, data_root, tmp_path):
